@@ -364,3 +364,19 @@ SELECT row_number() OVER (ORDER BY unit_price DESC NULLS LAST, id ASC) AS positi
 FROM order_detail_lines
 """
 DISTINCT_PRODUCT_PRICES_SQL = "SELECT DISTINCT product_id, unit_price FROM order_detail_lines"
+
+PRODUCT_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})"
+    for name, sql in [
+        ("product_units", PRODUCT_UNITS_SQL),
+        ("product_list", PRODUCT_LIST_SQL),
+        ("discontinued_products", DISCONTINUED_PRODUCTS_SQL),
+        ("extreme_priced_products", EXTREME_PRICED_PRODUCTS_SQL),
+        ("products_below_price", PRODUCTS_BELOW_PRICE_SQL),
+        ("products_in_price_range", PRODUCTS_IN_PRICE_RANGE_SQL),
+        ("products_above_average", PRODUCTS_ABOVE_AVERAGE_SQL),
+        ("most_expensive_products", MOST_EXPENSIVE_PRODUCTS_SQL),
+        ("product_status_counts", PRODUCT_STATUS_COUNTS_SQL),
+        ("stock_shortfalls", STOCK_SHORTFALLS_SQL),
+    ]
+)

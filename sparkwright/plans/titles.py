@@ -322,3 +322,13 @@ TITLE_INGESTION_SUMMARY_SQL = f"""
 SELECT 'frame' AS side, count(*) AS records, CAST(12 AS INTEGER) AS columns FROM ({_COMPLETE_CSV})
 UNION ALL SELECT 'table', count(*), CAST(12 AS INTEGER) FROM ({TITLE_ETL_CSV_SQL})
 """
+_TYPE_ROW = (
+    "SELECT '{c}' AS column_name, CASE "
+    "WHEN sum(CASE WHEN m THEN 1 ELSE 0 END) = 0 AND coalesce(bool_and(m OR (regexp_full_match(\"{c}\", '[+-]?[0-9]+') "
+    "AND TRY_CAST(\"{c}\" AS BIGINT) IS NOT NULL)), true) THEN 'bigint' "
+    "WHEN coalesce(bool_and(m OR regexp_full_match(\"{c}\", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')), true) "
+    "THEN 'double' ELSE 'string' END AS inferred_type, "
+    "sum(CASE WHEN m THEN 1 ELSE 0 END) AS missing "
+    "FROM (SELECT \"{c}\", (\"{c}\" IS NULL OR \"{c}\" IN ('" + _MISSING_LIST + "')) AS m FROM title_rows)"
+)
+TITLE_TYPE_INFERENCE_SQL = " UNION ALL ".join(_TYPE_ROW.format(c=c) for c in TITLE_COLUMNS)

@@ -40,7 +40,7 @@ class Warehouse:
         return f"`{self.database}`.`{_ident(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_ident(name), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_ident(name)}")
 
     def _point(self, name: str, path: str, fmt: str, schema_ddl: str | None = None) -> None:
         table = self.qualified(name)

@@ -26,6 +26,7 @@ CASES = [
     ("lines_per_product", P.LINES_PER_PRODUCT_SQL),
     ("products_by_unit_price", P.PRODUCTS_BY_UNIT_PRICE_SQL),
     ("distinct_product_prices", P.DISTINCT_PRODUCT_PRICES_SQL),
+    ("product_reports", P.PRODUCT_REPORTS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("title_etl_sql", TT.TITLE_ETL_SQL_SQL),
     ("title_etl_json", TT.TITLE_ETL_JSON_SQL),
     ("title_ingestion_summary", TT.TITLE_INGESTION_SUMMARY_SQL),
+    ("title_type_inference", TT.TITLE_TYPE_INFERENCE_SQL),
 ]
 
 
