@@ -302,30 +302,41 @@ def _q(name: str) -> str:
     return f'"{name}"'
 
 
-def fact_in_database_sql(key_type: str = "VARCHAR(32672)") -> str:
+def fact_in_database_sql() -> str:
     """The inner fact as one SELECT run by the database over its dimension tables.
 
-    Join keys are cast to ``key_type`` because some databases store long strings as
-    CLOBs, which cannot be compared.
+    The joins use the indexed ``VARCHAR`` key columns written next to the text
+    columns (see :meth:`JdbcDatabase.write_table`).
     """
     cols = ", ".join(f"{alias}.{_q(src)} AS {_q(dst)}" for dst, alias, src in FACT_COLUMNS)
     return (
         f"SELECT {cols}, o.{_q('load_bucket')} AS {_q('load_bucket')} "
-        f"FROM DIM_CUSTOMERS c JOIN DIM_ORDERS o "
-        f"ON CAST(c.{_q('orderID')} AS {key_type}) = CAST(o.{_q('orderKey')} AS {key_type}) "
-        f"JOIN DIM_PRODUCTS p "
-        f"ON CAST(o.{_q('productID')} AS {key_type}) = CAST(p.{_q('productKey')} AS {key_type})"
+        "FROM DIM_CUSTOMERS c JOIN DIM_ORDERS o ON c.JK_ORDER = o.JK_ORDER "
+        "JOIN DIM_PRODUCTS p ON o.JK_PRODUCT = p.JK_PRODUCT"
     )
 
 
+_DB_DIMENSIONS = [
+    ("DIM_CUSTOMERS", dim_customers_of, {"orderID": "JK_ORDER"}),
+    ("DIM_ORDERS", dim_orders_of, {"orderKey": "JK_ORDER", "productID": "JK_PRODUCT"}),
+    ("DIM_PRODUCTS", dim_products_of, {"productKey": "JK_PRODUCT"}),
+]
+
+
 def fact_sales_in_database(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
-    """Stage, fill the dimensions and run the inner fact join inside the database."""
+    """Stage, fill the dimensions and run the inner fact join inside the database.
+
+    Staging and the three dimensions are written in batches of 9995 rows; the join
+    keys get indexes so the database can use index lookups instead of comparing
+    every pair of rows; the join result is read back split into parallel ranges.
+    """
     db = JdbcDatabase(spark, url or derby_url(spark))
     staging = staging_from_rows(spark, root)
     db.write_table(staging, "STAGING", batch_size=9995)
-    for name, builder in [("DIM_CUSTOMERS", dim_customers_of), ("DIM_ORDERS", dim_orders_of),
-                          ("DIM_PRODUCTS", dim_products_of)]:
-        db.write_table(builder(staging), name, batch_size=9995)
+    for table, builder, keys in _DB_DIMENSIONS:
+        db.write_table(builder(staging), table, batch_size=9995, join_keys=keys)
+        for key in sorted(set(keys.values())):
+            db.execute(f"CREATE INDEX IX_{table}_{key} ON {table}({key})")
     return db.query(fact_in_database_sql(), partitions=4).select(*FACT_NAMES)
 
 
