@@ -28,6 +28,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Rows holding whole files (archives) go to Python in batches of at most 64 MiB.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():

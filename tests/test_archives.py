@@ -83,3 +83,21 @@ def test_warehouse_refresh_is_repeatable(spark, data_dir):
     records, _, _ = _expected_records(root)
     assert first["staging"][0] == len([r for r in records if r[2] is not None and r[2] != HEADER_ROW_ID])
     assert first["dim_customers"][0] == first["staging"][0]
+
+
+def test_archives_opened_by_path_match_archive_bytes(spark, data_dir, scratch):
+    from sparkwright.sources.archives import read_landing_folder, records_of, zip_csv_scan
+
+    root = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for path, content in con.execute(
+        f"SELECT path, content FROM read_parquet('{root}/store_extract_archives.parquet')"
+    ).fetchall():
+        local = os.path.join(scratch, os.path.basename(path))
+        with open(local, "wb") as fh:
+            fh.write(content)
+    landed = read_landing_folder(spark, scratch, "*.zip")
+    assert "content" not in landed.columns
+    by_path = records_of(zip_csv_scan(landed)).drop("path").collect()
+    by_bytes = records_of(zip_csv_scan(W.zip_archives(spark, root))).drop("path").collect()
+    assert rows_of(by_path) == rows_of(by_bytes)
