@@ -249,6 +249,16 @@ def title_ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     return title_etl(spark, root, "CSV").summary
 
 
+def title_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Complete title rows the typed load refuses, with the first failing column.
+
+    The original load skipped such rows silently; this lists them so they can be
+    fixed: ``src_pos, bad_column`` and the 12 kept cells as text.
+    """
+    checked = checked_rows(complete_rows(title_rows(spark, root)))
+    return checked.where(~F.col("accepted")).select(POS, "bad_column", *TITLE_KEPT)
+
+
 def title_json_etl(spark: SparkSession, root: str) -> DataFrame:
     """Load the keyed JSON exports (``title_json_files``) into the typed title table."""
     files = read_table(spark, root, "title_json_files").select("path", "body")
@@ -332,3 +342,7 @@ _TYPE_ROW = (
     "FROM (SELECT \"{c}\", (\"{c}\" IS NULL OR \"{c}\" IN ('" + _MISSING_LIST + "')) AS m FROM title_rows)"
 )
 TITLE_TYPE_INFERENCE_SQL = " UNION ALL ".join(_TYPE_ROW.format(c=c) for c in TITLE_COLUMNS)
+TITLE_LOAD_REJECTS_SQL = f"""
+SELECT src_pos, bad AS bad_column, {_cells(TITLE_KEPT)}
+FROM (SELECT *, {_BAD} AS bad FROM ({_COMPLETE_CSV})) WHERE bad IS NOT NULL
+"""

@@ -31,3 +31,26 @@ def test_keyed_json_keeps_last_record_per_key(spark, scratch):
 def test_unknown_format_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         C.write_format(spark, spark.range(1), "XML", scratch)
+
+
+def test_typed_csv_read_infers_types_and_na_tokens(spark, scratch):
+    from sparkwright.sources.csv import read_csv_typed
+
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("a,b,c,d\n1,1.5,x,NA\n2,,y,N/A\n-3,2e3,NA,\n")
+    df = read_csv_typed(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string", "double"]
+    assert sorted(tuple(r) for r in df.collect()) == sorted([(1, 1.5, "x", None), (2, None, "y", None),
+                                                             (-3, 2000.0, None, None)])
+
+
+def test_collection_scan_unions_fields(spark, data_dir):
+    from sparkwright.plans import collections as CL
+    from sparkwright.sources.documents import scan_collection
+
+    root = os.path.join(data_dir, "sf0.001")
+    CL.load_dimension_collections(spark, root)
+    docs = scan_collection(CL._store(spark), "dim_products")
+    assert "productKey" in docs.columns
+    assert docs.count() == CL._store(spark).table("dim_products").count()

@@ -24,6 +24,7 @@ CASES = [
     ("title_etl_json", TT.TITLE_ETL_JSON_SQL),
     ("title_ingestion_summary", TT.TITLE_INGESTION_SUMMARY_SQL),
     ("title_type_inference", TT.TITLE_TYPE_INFERENCE_SQL),
+    ("title_load_rejects", TT.TITLE_LOAD_REJECTS_SQL),
 ]
 
 
