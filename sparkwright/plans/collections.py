@@ -29,7 +29,7 @@ UPLOAD_PREFIX = "uploads/tables/"
 
 
 def _store(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, "collections", work_path(spark, "collections"))
+    return Warehouse(spark, "sw_collections", work_path(spark, "collections"))
 
 
 def uploads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -292,7 +292,7 @@ REPORTS = {
 }
 
 
-def product_reports(spark: SparkSession, root: str, database: str = "product_reports") -> DataFrame:
+def product_reports(spark: SparkSession, root: str, database: str = "sw_product_reports") -> DataFrame:
     """Run the ten catalogue reports, save each as a table (replacing earlier runs)
     and return ``report, rows`` with the row count of each saved table."""
     store = Warehouse(spark, database, work_path(spark, database))

@@ -61,7 +61,7 @@ def _area(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, "titles", *parts)
 
 
-def _store(spark: SparkSession, database: str = "titles") -> Warehouse:
+def _store(spark: SparkSession, database: str = "sw_titles") -> Warehouse:
     return Warehouse(spark, database, _area(spark, "warehouse"))
 
 
@@ -91,7 +91,7 @@ class TitleLoad:
 
 
 def load_typed(spark: SparkSession, complete: DataFrame, table: str = "title_table",
-               database: str = "titles") -> TitleLoad:
+               database: str = "sw_titles") -> TitleLoad:
     """Create the typed target afresh, bulk-load the accepted rows, keep the rejects."""
     store = _store(spark, database)
     checked = checked_rows(complete)

@@ -49,7 +49,7 @@ INPUT_TABLES = [
 FACT_NAMES = [name for name, _, _ in FACT_COLUMNS]
 
 
-def _store(spark: SparkSession, database: str = "warehouse") -> Warehouse:
+def _store(spark: SparkSession, database: str = "sw_warehouse") -> Warehouse:
     return Warehouse(spark, database, work_path(spark, database))
 
 
@@ -272,7 +272,7 @@ def stage_extract_archives(spark: SparkSession, root: str) -> DataFrame:
     return stage_archives(spark, zip_archives(spark, root), _store(spark))
 
 
-def warehouse_refresh(spark: SparkSession, root: str, database: str = "warehouse_refresh") -> DataFrame:
+def warehouse_refresh(spark: SparkSession, root: str, database: str = "sw_warehouse_refresh") -> DataFrame:
     """Archives -> staging -> dimensions -> right outer fact, all saved as tables.
 
     Every table is written to a new version folder and then switched in, so a rerun

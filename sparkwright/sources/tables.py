@@ -27,7 +27,11 @@ def _ident(name: str) -> str:
 
 
 class Warehouse:
-    """A catalog database rooted at ``location`` whose tables are swapped in whole."""
+    """A catalog database rooted at ``location`` whose tables are swapped in whole.
+
+    The jobs use databases named ``sw_<area>`` so they do not collide with a
+    user's own databases in a shared catalog.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str, fmt: str = "parquet"):
         self.spark = spark
