@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from sparkwright.plans.warehouse import dim_customers_of, dim_orders_of, dim_products_of, staging_from_rows
 from sparkwright.schemas import DIMENSIONS
-from sparkwright.session import work_path
+from sparkwright.session import fresh_path, work_path
 from sparkwright.sources.documents import (
     collection_of,
     document_fields,
@@ -78,7 +78,7 @@ EXPORT_COLUMNS = list(dict.fromkeys(c for mapping in DIMENSIONS.values() for c,
 def export_dimension_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write each dimension as JSON array files under its own folder and read them back."""
     staging = staging_from_rows(spark, root)
-    base = work_path(spark, "collections", "export")
+    base = fresh_path(spark, "collections", "export")
     builders = {"dim_customers": dim_customers_of, "dim_orders": dim_orders_of, "dim_products": dim_products_of}
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
     out = None

@@ -38,7 +38,7 @@ from sparkwright.operators.cleaning import (
 from sparkwright.operators.ordering import dedupe_last_wins, first_rows, with_row_index
 from sparkwright.operators.relational import drop_columns
 from sparkwright.schemas import MISSING_TOKENS, TITLE_COLUMNS, TITLE_DROPPED, TITLE_KEPT, TITLE_TARGET, TITLE_TEXT_LIMIT
-from sparkwright.session import work_path
+from sparkwright.session import fresh_path, work_path
 from sparkwright.sources.csv import read_csv_lossless, write_csv_lossless
 from sparkwright.sources.keyed_json import parse_keyed_json, read_keyed_json, write_keyed_json
 from sparkwright.sources.tables import Warehouse, read_table
@@ -58,11 +58,12 @@ def title_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _area(spark: SparkSession, *parts: str) -> str:
-    return work_path(spark, "titles", *parts)
+    """A fresh folder for one run's files (exports are never overwritten)."""
+    return fresh_path(spark, "titles", *parts)
 
 
 def _store(spark: SparkSession, database: str = "sw_titles") -> Warehouse:
-    return Warehouse(spark, database, _area(spark, "warehouse"))
+    return Warehouse(spark, database, work_path(spark, "titles", "warehouse"))
 
 
 # ---- cleaning steps -------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,12 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under :func:`work_root`, e.g. ``work_path(spark, "titles", "csv")``."""
     return "/".join([work_root(spark), "sparkwright", *parts])
+
+
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new, unused folder under :func:`work_path` for one run's output.
+
+    Writers never overwrite: each run gets its own folder, so nothing written
+    earlier (or by someone else) is removed.
+    """
+    return work_path(spark, *parts, f"run-{uuid.uuid4().hex}")

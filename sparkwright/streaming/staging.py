@@ -5,26 +5,23 @@ where it left off: every input file is processed exactly once.
 
 * :func:`stage_rows_stream` -- positional extract rows -> staging, through Spark's
   file sink, whose commit log makes each micro-batch appear exactly once.
-* :func:`stage_archives_stream` -- landed files (``path, content``) -> staging plus
-  a quarantine of unreadable archives. Two outputs need ``foreachBatch``; each
-  batch writes into folders named by its batch id with overwrite, so a batch that
-  is replayed after a failure replaces its own earlier attempt instead of adding
-  to it, and Spark's output committer hides files of unfinished writes.
+* :func:`stage_archives_stream` -- landed files (``path, content``) -> one file-sink
+  table holding staging rows and quarantine rows side by side (an ``error``
+  column tells them apart), so both outputs share the sink's exactly-once commit.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.plans.warehouse import staging_of
-from sparkwright.schemas import POSITIONAL_COLUMNS
+from sparkwright.schemas import HEADER_ROW_ID, POSITIONAL_COLUMNS, STAGING_COLUMNS
 from sparkwright.session import work_path
-from sparkwright.sources.archives import problems_of, records_of, zip_csv_scan
+from sparkwright.sources.archives import zip_csv_scan
 
 POSITIONAL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in POSITIONAL_COLUMNS])
 LANDED_SCHEMA = T.StructType([
@@ -53,26 +50,39 @@ def stage_rows_stream(rows: DataFrame, sink: str, checkpoint: str, available_now
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
+def archive_stage_rows(files: DataFrame) -> DataFrame:
+    """Landed archives as staging rows plus one row per unreadable archive or member.
+
+    Columns: ``path, member, error`` and the 21 staging columns. Record rows have a
+    null ``error`` and pass the staging header filter; problem rows carry the
+    reason. Keeping both in one table lets one exactly-once sink hold staging and
+    quarantine together (see :func:`staged_records` and :func:`quarantined`).
+    """
+    archives = files.where(F.col("path").endswith(".zip"))
+    scan = zip_csv_scan(archives)
+    named = scan.select(
+        "path", "member", "error", *[F.col(p).alias(n) for p, n in zip(POSITIONAL_COLUMNS, STAGING_COLUMNS)]
+    )
+    return named.where(F.col("error").isNotNull() | (F.col("RowID") != F.lit(HEADER_ROW_ID)))
+
+
 def stage_archives_stream(files: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Start staging landed archives into ``sink/staging`` and ``sink/quarantine``."""
-    archives = files.where(F.col("path").endswith(".zip")).select("path", "content")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scan = zip_csv_scan(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            problems_of(scan).write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}")
-            staging_of(records_of(scan)).write.mode("overwrite").parquet(f"{sink}/staging/batch_id={batch_id}")
-        finally:
-            scan.unpersist()
-
-    writer = archives.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Start staging landed archives into the Parquet folder ``sink`` (file sink)."""
+    writer = (
+        archive_stage_rows(files).writeStream.format("parquet").outputMode("append")
+        .option("path", sink).option("checkpointLocation", checkpoint)
+    )
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All committed batch outputs under ``folder`` (empty when nothing ran yet)."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).option("basePath", folder).parquet(folder).drop("batch_id")
+def staged_records(spark: SparkSession, sink: str) -> DataFrame:
+    """The staging rows held by an archive staging sink."""
+    return spark.read.parquet(sink).where(F.col("error").isNull()).select(*STAGING_COLUMNS)
+
+
+def quarantined(spark: SparkSession, sink: str) -> DataFrame:
+    """The unreadable archives (``member`` null) or members recorded in the sink."""
+    return spark.read.parquet(sink).where(F.col("error").isNotNull()).select("path", "member", "error")
 
 
 def _area(spark: SparkSession, job: str, root: str) -> str:
@@ -93,6 +103,5 @@ def stream_stage_archives(spark: SparkSession, root: str) -> DataFrame:
     """Stage landed archives (rows of ``store_extract_archives``) as they land in ``root``."""
     area = _area(spark, "archives", root)
     files = landed_parquet_stream(spark, root, "store_extract_archives.parquet", LANDED_SCHEMA)
-    stage_archives_stream(files, area, f"{area}/checkpoint").awaitTermination()
-    staging_schema = staging_of(spark.createDataFrame([], POSITIONAL_SCHEMA)).schema
-    return read_batches(spark, f"{area}/staging", staging_schema)
+    stage_archives_stream(files, f"{area}/staged", f"{area}/checkpoint").awaitTermination()
+    return staged_records(spark, f"{area}/staged")

@@ -46,11 +46,10 @@ def test_archive_stream_resumes_and_quarantines(spark, data_dir, scratch):
         S.stage_archives_stream(files, sink, ck).awaitTermination()
     files = S.landed_parquet_stream(spark, landing, "*.parquet", S.LANDED_SCHEMA)
     S.stage_archives_stream(files, sink, ck).awaitTermination()
-    staging_schema = W.stage_extract_archives(spark, root).schema
-    got = S.read_batches(spark, f"{sink}/staging", staging_schema).collect()
+    got = S.staged_records(spark, sink).collect()
     want = W.stage_extract_archives(spark, root).collect()
     assert rows_of(got) == rows_of(want)
-    quarantine = spark.read.parquet(f"{sink}/quarantine").select("path").collect()
+    quarantine = S.quarantined(spark, sink).select("path").collect()
     expected_bad = W._store(spark).table("archive_quarantine").select("path").collect()
     assert sorted(quarantine) == sorted(expected_bad)
 
