@@ -162,9 +162,17 @@ def fact_size_forecast_of(staging: DataFrame) -> DataFrame:
 
 # ---- jobs of (spark, root) ---------------------------------------------------------
 
-def stage_extract_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Build staging from the positional rows and save it, replacing earlier staging."""
-    return _store(spark).replace(staging_from_rows(spark, root), "staging")
+def stage_extract_rows(spark: SparkSession, root: str, url: str | None = None,
+                       table: str = "STAGING") -> DataFrame:
+    """Build staging from the positional rows and save it, replacing earlier staging.
+
+    With a JDBC ``url`` the staging rows are also written to ``table`` in that
+    database, replacing it, in batches of 9995 rows.
+    """
+    staged = _store(spark).replace(staging_from_rows(spark, root), "staging")
+    if url is not None:
+        JdbcDatabase(spark, url).write_table(staged, table, batch_size=9995)
+    return staged
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -31,3 +31,13 @@ CASES = [
 def test_warehouse_job_matches_sql(spark, data_dir, name, sql, scale):
     root = os.path.join(data_dir, scale)
     assert_same_rows(getattr(W, name)(spark, root), root, sql)
+
+
+def test_staging_to_database_when_asked(spark, data_dir, scratch):
+    from sparkwright.sources.jdbc import JdbcDatabase
+
+    root = os.path.join(data_dir, "sf0.001")
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    staged = W.stage_extract_rows(spark, root, url=url)
+    back = JdbcDatabase(spark, url).read_table("STAGING", list(staged.columns), partitions=3)
+    assert rows_of(back.collect()) == rows_of(staged.collect())
