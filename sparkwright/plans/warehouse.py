@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import right_outer_by_parts, salted_join
+from sparkwright.operators.joins import hot_keys, right_outer_by_parts, salted_join
 from sparkwright.operators.relational import drop_header_rows, project_renamed, rename_positional
 from sparkwright.operators.sketches import approx_distinct_by
 from sparkwright.schemas import (
@@ -102,17 +102,36 @@ def _customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return customers.join(orders, customers["orderID"] == orders["orderKey"], "inner")
 
 
+def _product_join(co: DataFrame, orders: DataFrame, products: DataFrame, salt: dict) -> DataFrame:
+    """The product join of the fact, salting products with many order rows.
+
+    Hot products are counted on the order dimension (one aggregate, no join): its
+    rows per product track the customer-order rows per product, which is what the
+    salt has to spread.
+    """
+    hot = hot_keys(orders, "productID", salt.get("hot_fraction", 0.001),
+                   salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    return salted_join(co, products, "productID", "productKey", hot=hot, **salt)
+
+
 def fact_inner_of(customers: DataFrame, orders: DataFrame, products: DataFrame, **salt) -> DataFrame:
     """(customers JOIN orders ON orderID = orderKey) JOIN products ON productID = productKey."""
     co = _customer_orders(customers, orders)
-    return _fact_select(salted_join(co, products, "productID", "productKey", **salt))
+    return _fact_select(_product_join(co, orders, products, salt))
 
 
 def fact_right_outer_of(customers: DataFrame, orders: DataFrame, products: DataFrame, **salt) -> DataFrame:
-    """As :func:`fact_inner_of` but every product row survives (right outer join)."""
+    """As :func:`fact_inner_of` but every product row survives (right outer join).
+
+    Product rows without a customer-order match are found with an anti join against
+    the product ids of orders that have a customer (a semi join), not against the
+    fanned-out customer-order rows.
+    """
     co = _customer_orders(customers, orders)
-    inner = salted_join(co, products, "productID", "productKey", **salt)
-    return _fact_select(right_outer_by_parts(co, products, "productID", "productKey", inner))
+    inner = _product_join(co, orders, products, salt)
+    with_customer = orders.join(customers.select("orderID"), orders["orderKey"] == customers["orderID"], "left_semi")
+    keys = with_customer.select("productID")
+    return _fact_select(right_outer_by_parts(co, products, "productID", "productKey", inner, left_keys=keys))
 
 
 def fact_line_grain_of(staging: DataFrame) -> DataFrame:

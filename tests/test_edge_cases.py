@@ -182,3 +182,15 @@ def test_keyed_json_keys_differing_by_case_and_duplicates(spark):
     got = sorted((r["path"], r["position"], r["key"], r["title"]) for r in records.collect())
     assert got == [("f1", 0, "A.b", "1"), ("f1", 1, "a.B", "2"), ("f2", 0, "k", "new"), ("f2", 1, "z", "z")]
     assert sorted(r["path"] for r in quarantine.collect()) == ["f3", "f4"]
+
+
+def test_fact_with_salted_hot_products_equals_plain_joins(spark):
+    pairs = [(f"O{i // 3}", "HOT" if i % 2 else f"P{i % 5}") for i in range(60)] + [(None, "HOT"), ("O1", None)]
+    st = _staging(spark, pairs)
+    c, o, p = W.dim_customers_of(st), W.dim_orders_of(st), W.dim_products_of(st)
+    salted = W.fact_right_outer_of(c, o, p, hot_fraction=0.05, rows_per_task=4)
+    co = c.join(o, c["orderID"] == o["orderKey"])
+    plain = W._fact_select(co.join(p, co["productID"] == p["productKey"], "right"))
+    assert rows_of(salted.collect()) == rows_of(plain.collect())
+    inner = W.fact_inner_of(c, o, p, hot_fraction=0.05, rows_per_task=4)
+    assert inner.count() == W.fact_size_forecast_of(st).collect()[0]["inner_rows"]
