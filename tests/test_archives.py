@@ -1,5 +1,6 @@
 """Archive jobs checked against members unpacked with zipfile and parsed by DuckDB."""
 
+import datetime
 import io
 import os
 import tempfile
@@ -29,7 +30,7 @@ def _expected_records(root):
             bad.append(path)
             continue
         for info in zf.infolist():
-            members.append((path, info.filename, info.file_size, info.is_dir()))
+            members.append((path, info.filename, info.file_size, info.is_dir(), datetime.datetime(*info.date_time)))
             if info.is_dir() or not info.filename.endswith(".csv"):
                 continue
             local = os.path.join(tmp, f"m{len(os.listdir(tmp))}.csv")
@@ -67,7 +68,7 @@ def test_stage_extract_archives_and_quarantine(spark, data_dir, scale):
 def test_archive_manifest(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     _, bad, members = _expected_records(root)
-    got = W.archive_manifest(spark, root).select("path", "member", "size", "is_dir").collect()
+    got = W.archive_manifest(spark, root).select("path", "member", "size", "is_dir", "modified").collect()
     assert rows_of(got) == rows_of(members)
     problems = W._store(spark).table("archive_problems").collect()
     assert sorted(r["path"] for r in problems) == sorted(bad)
