@@ -1,2 +1,3 @@
-"""The jobs: each public ``*_job``-free function of ``(spark, root)`` reads the input
-tables under ``root`` and returns its result DataFrame."""
+"""The jobs. Each job is a function of ``(spark, root)`` that reads the input tables
+under ``root`` and returns its result DataFrame; the ``*_of`` functions next to them
+take DataFrames and parameters instead."""
