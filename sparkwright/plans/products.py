@@ -18,7 +18,7 @@ shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.joins import salted_join
@@ -144,6 +144,35 @@ def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame)
     return joined.select("product_name", "order_quantity", "stock_quantity")
 
 
+def stock_shortfall_summary_of(products: DataFrame, lines: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per catalogue product with order lines or stock moves: how many of each there
+    are and how many (line, move) pairs have moved < ordered, the number of rows
+    :func:`stock_shortfalls_of` gives that product.
+
+    No pair is ever formed, so a hot product costs no more than a cold one. Lines and
+    moves are counted per ``(product_id, quantity)`` with map-side combining, which
+    collapses a product to its distinct quantities; a running sum of move counts over
+    ascending quantity then gives, for each ordered quantity, the moves strictly
+    below it. Only the small per-product result meets the catalogue.
+    """
+    ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    counted = (
+        lines.where(ok).select("product_id", "quantity", F.lit(1).alias("l"), F.lit(0).alias("m"))
+        .unionByName(moves.where(ok).select("product_id", "quantity", F.lit(0).alias("l"), F.lit(1).alias("m")))
+        .groupBy("product_id", "quantity")
+        .agg(F.sum("l").alias("l"), F.sum("m").alias("m"))
+    )
+    below = Window.partitionBy("product_id").orderBy("quantity").rowsBetween(Window.unboundedPreceding, -1)
+    moves_below = F.coalesce(F.sum("m").over(below), F.lit(0))
+    per_product = counted.withColumn("pairs", F.col("l") * moves_below).groupBy("product_id").agg(
+        F.sum("l").alias("order_lines"), F.sum("m").alias("stock_moves"), F.sum("pairs").alias("shortfall_pairs")
+    )
+    p = products.select("id", "product_name")
+    return per_product.join(p, per_product["product_id"] == p["id"]).select(
+        "product_id", "product_name", "order_lines", "stock_moves", "shortfall_pairs"
+    )
+
+
 # ---- order line summaries ---------------------------------------------------------
 
 def unit_price_min_max_of(lines: DataFrame) -> DataFrame:
@@ -246,6 +275,10 @@ def stock_shortfalls(spark: SparkSession, root: str) -> DataFrame:
     return stock_shortfalls_of(_products(spark, root), _lines(spark, root), _moves(spark, root))
 
 
+def stock_shortfall_summary(spark: SparkSession, root: str) -> DataFrame:
+    return stock_shortfall_summary_of(_products(spark, root), _lines(spark, root), _moves(spark, root))
+
+
 def unit_price_min_max(spark: SparkSession, root: str) -> DataFrame:
     return unit_price_min_max_of(_lines(spark, root))
 
@@ -349,6 +382,23 @@ JOIN order_detail_lines d ON d.product_id = p.id
 JOIN inventory_moves t ON t.product_id = p.id
 WHERE t.quantity < d.quantity
 """
+STOCK_SHORTFALL_SUMMARY_SQL = """
+WITH l AS (SELECT product_id, quantity FROM order_detail_lines
+           WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
+     m AS (SELECT product_id, quantity FROM inventory_moves
+           WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
+     lc AS (SELECT product_id, count(*) AS n FROM l GROUP BY product_id),
+     mc AS (SELECT product_id, count(*) AS n FROM m GROUP BY product_id),
+     pc AS (SELECT l.product_id, count(*) AS n FROM l JOIN m ON m.product_id = l.product_id
+            WHERE m.quantity < l.quantity GROUP BY l.product_id)
+SELECT p.id AS product_id, p.product_name, coalesce(lc.n, 0) AS order_lines,
+       coalesce(mc.n, 0) AS stock_moves, coalesce(pc.n, 0) AS shortfall_pairs
+FROM product_master p
+LEFT JOIN lc ON lc.product_id = p.id
+LEFT JOIN mc ON mc.product_id = p.id
+LEFT JOIN pc ON pc.product_id = p.id
+WHERE lc.n IS NOT NULL OR mc.n IS NOT NULL
+"""
 UNIT_PRICE_MIN_MAX_SQL = (
     "SELECT min(unit_price) AS min_price, max(unit_price) AS max_price FROM order_detail_lines"
 )

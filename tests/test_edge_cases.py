@@ -81,6 +81,28 @@ def test_stock_shortfalls_pairs_every_line_with_every_move(spark):
     assert sorted(got) == [(5, 3), (10, 3), (10, 7)]
 
 
+def test_shortfall_summary_counts_the_pairs_it_never_forms(spark):
+    # product 1 is hot with tied and repeated quantities; 2 is listed twice; 3 has lines
+    # but no moves; 4 has only moves; 9 is an orphan; nulls never qualify
+    p = spark.createDataFrame(
+        [(1, "a", "", 0), (2, "b", "", 0), (2, "b", "", 1), (3, "c", "", 0), (4, "d", "", 0), (5, "e", "", 0)],
+        PRODUCTS,
+    )
+    d = _lines(spark, [(1, 1, 5), (1, 1, 5), (1, 1, 10), (1, 1, 3), (1, 1, None), (2, 1, 4), (3, 1, 1),
+                       (9, 1, 8), (None, 1, 8)])
+    t = spark.createDataFrame(
+        [(1, 1, 3), (2, 1, 5), (3, 1, 3), (4, 1, 9), (5, 1, None), (6, 2, 1), (7, 4, 2), (8, 9, 1), (9, None, 1)],
+        MOVES,
+    )
+    got = {(r["product_id"], r["product_name"], r["order_lines"], r["stock_moves"], r["shortfall_pairs"])
+           for r in P.stock_shortfall_summary_of(p, d, t).collect()}
+    assert got == {(1, "a", 4, 4, 8), (2, "b", 1, 1, 1), (3, "c", 1, 0, 0), (4, "d", 0, 1, 0)}
+    assert P.stock_shortfall_summary_of(p, d, t).count() == 5
+    pairs = P.stock_shortfalls_of(p, d, t).count()
+    total = P.stock_shortfall_summary_of(p, d, t).agg(F.sum("shortfall_pairs")).first()[0]
+    assert total == pairs
+
+
 def test_status_counts_keep_null_group(spark):
     p = spark.createDataFrame([(1, "a", "", 0), (2, "b", "", 0), (3, "c", "", 1), (4, "d", "", None)], PRODUCTS)
     assert rows_of(P.product_status_counts_of(p).collect()) == rows_of([(0, 2), (1, 1), (None, 1)])

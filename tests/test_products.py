@@ -20,6 +20,7 @@ CASES = [
     ("products_above_average", P.PRODUCTS_ABOVE_AVERAGE_SQL),
     ("most_expensive_products", P.MOST_EXPENSIVE_PRODUCTS_SQL),
     ("stock_shortfalls", P.STOCK_SHORTFALLS_SQL),
+    ("stock_shortfall_summary", P.STOCK_SHORTFALL_SUMMARY_SQL),
     ("unit_price_min_max", P.UNIT_PRICE_MIN_MAX_SQL),
     ("unit_price_average", P.UNIT_PRICE_AVERAGE_SQL),
     ("order_line_count", P.ORDER_LINE_COUNT_SQL),
