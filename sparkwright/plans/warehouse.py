@@ -281,6 +281,14 @@ def archive_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     return records_of(zip_csv_scan(zip_archives(spark, root)))
 
 
+def archive_problems(spark: SparkSession, root: str) -> DataFrame:
+    """What the archive load cannot use, as ``path, member, error``: archives that do
+    not open or fail a CRC check (``member`` null) and CSV members that do not parse
+    as staging rows (wrong field count, broken quoting), so they can be fixed and
+    re-landed instead of silently missing from staging."""
+    return problems_of(zip_csv_scan(zip_archives(spark, root)))
+
+
 def stage_archives(spark: SparkSession, archives: DataFrame, store: Warehouse) -> DataFrame:
     """Staging from archives, saved with its quarantine of unreadable archives.
 

@@ -102,3 +102,35 @@ def test_archives_opened_by_path_match_archive_bytes(spark, data_dir, scratch):
     by_path = records_of(zip_csv_scan(landed)).drop("path").collect()
     by_bytes = records_of(zip_csv_scan(W.zip_archives(spark, root))).drop("path").collect()
     assert rows_of(by_path) == rows_of(by_bytes)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archive_problems_name_the_unreadable_archives(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    _, bad, _ = _expected_records(root)
+    got = W.archive_problems(spark, root).collect()
+    assert sorted(r["path"] for r in got) == sorted(bad)
+    assert all(r["member"] is None and r["error"] for r in got)
+
+
+def test_archive_problems_name_members_that_do_not_parse(spark, scratch):
+    from sparkwright.sources.archives import problems_of, records_of, zip_csv_scan
+
+    # made-up archives for the test: one good member, one with a short row, one with
+    # an unterminated quote, a non-CSV member, and a truncated copy of the archive
+    good = "\n".join(",".join(f"{r}-{c}" for c in range(21)) for r in range(3)) + "\n"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a/good.csv", good)
+        zf.writestr("a/short.csv", good + "x,y\n")
+        zf.writestr("a/quote.csv", good + '"open' + ",z" * 20 + "\n")
+        zf.writestr("a/readme.txt", "not a table")
+    whole = buf.getvalue()
+    archives = spark.createDataFrame(
+        [("s://in/one.zip", whole), ("s://in/cut.zip", whole[: len(whole) // 2])], "path string, content binary"
+    )
+    scan = zip_csv_scan(archives)
+    problems = {(r["path"], r["member"]) for r in problems_of(scan).collect()}
+    assert problems == {("s://in/one.zip", "a/short.csv"), ("s://in/one.zip", "a/quote.csv"), ("s://in/cut.zip", None)}
+    records = records_of(scan).collect()
+    assert {r["member"] for r in records} == {"a/good.csv"} and len(records) == 3
