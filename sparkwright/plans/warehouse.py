@@ -98,8 +98,15 @@ def _fact_select(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for dst, _, src in FACT_COLUMNS])
 
 
-def _customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.join(orders, customers["orderID"] == orders["orderKey"], "inner")
+def _customer_orders(customers: DataFrame, orders: DataFrame, salt: dict) -> DataFrame:
+    """customers JOIN orders ON orderID = orderKey, salting orders with many lines.
+
+    Both dimensions hold one row per line, so an order of n lines yields n * n rows;
+    a hot order is split over salt buckets instead of landing in one task.
+    """
+    hot = hot_keys(orders, "orderKey", salt.get("hot_fraction", 0.001),
+                   salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    return salted_join(customers, orders, "orderID", "orderKey", hot=hot, **salt)
 
 
 def _product_join(co: DataFrame, orders: DataFrame, products: DataFrame, salt: dict) -> DataFrame:
@@ -116,7 +123,7 @@ def _product_join(co: DataFrame, orders: DataFrame, products: DataFrame, salt: d
 
 def fact_inner_of(customers: DataFrame, orders: DataFrame, products: DataFrame, **salt) -> DataFrame:
     """(customers JOIN orders ON orderID = orderKey) JOIN products ON productID = productKey."""
-    co = _customer_orders(customers, orders)
+    co = _customer_orders(customers, orders, salt)
     return _fact_select(_product_join(co, orders, products, salt))
 
 
@@ -127,7 +134,7 @@ def fact_right_outer_of(customers: DataFrame, orders: DataFrame, products: DataF
     the product ids of orders that have a customer (a semi join), not against the
     fanned-out customer-order rows.
     """
-    co = _customer_orders(customers, orders)
+    co = _customer_orders(customers, orders, salt)
     inner = _product_join(co, orders, products, salt)
     with_customer = orders.join(customers.select("orderID"), orders["orderKey"] == customers["orderID"], "left_semi")
     keys = with_customer.select("productID")

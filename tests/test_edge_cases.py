@@ -144,6 +144,16 @@ def test_salted_join_equals_plain_join(spark):
     assert rows_of(outer.collect()) == rows_of(expected.collect())
 
 
+def test_salted_join_with_copies_over_partitions_equals_plain_join(spark):
+    # key 1 is hot and nearly all of its rows are exact copies, spread over partitions
+    big = spark.createDataFrame([(1, 0)] * 200 + [(1, k) for k in range(20)] + [(2, 1), (None, 1)],
+                                "bk long, v long").repartition(4)
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (1, "a")], "sk long, w string")
+    salted = salted_join(big, small, "bk", "sk", hot_fraction=0.1, rows_per_task=10)
+    plain = big.join(small, big["bk"] == small["sk"])
+    assert rows_of(salted.collect()) == rows_of(plain.collect())
+
+
 def test_header_filter_drops_null_row_ids(spark):
     df = spark.createDataFrame([("Row ID",), ("1",), (None,), ("Row ID",)], "RowID string")
     assert [r[0] for r in drop_header_rows(df, "RowID", "Row ID").collect()] == ["1"]
@@ -216,3 +226,14 @@ def test_fact_with_salted_hot_products_equals_plain_joins(spark):
     assert rows_of(salted.collect()) == rows_of(plain.collect())
     inner = W.fact_inner_of(c, o, p, hot_fraction=0.05, rows_per_task=4)
     assert inner.count() == W.fact_size_forecast_of(st).collect()[0]["inner_rows"]
+
+
+def test_fact_with_a_hot_order_equals_plain_joins(spark):
+    # one order holds most lines, so its customer rows are identical copies
+    pairs = [("O0", f"P{i % 4}") for i in range(48)] + [(f"O{i}", "P1") for i in range(1, 6)] + [(None, "P2")]
+    st = _staging(spark, pairs).repartition(3)
+    c, o, p = W.dim_customers_of(st), W.dim_orders_of(st), W.dim_products_of(st)
+    co = c.join(o, c["orderID"] == o["orderKey"])
+    plain = W._fact_select(co.join(p, co["productID"] == p["productKey"], "right"))
+    salted = W.fact_right_outer_of(c, o, p, hot_fraction=0.05, rows_per_task=5)
+    assert rows_of(salted.collect()) == rows_of(plain.collect())
