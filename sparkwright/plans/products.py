@@ -18,6 +18,8 @@ shuffle join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -329,11 +331,13 @@ def product_reports(spark: SparkSession, root: str, database: str = "sw_product_
     """Run the ten catalogue reports, save each as a table (replacing earlier runs)
     and return ``report, rows`` with the row count of each saved table."""
     store = Warehouse(spark, database, work_path(spark, database))
-    sizes = []
-    for name, job in REPORTS.items():
-        saved = store.replace(job(spark, root), name)
-        sizes.append((name, saved.count()))
-    return spark.createDataFrame(sizes, "report string, rows bigint")
+    sizes = [
+        store.replace(job(spark, root), name).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "rows")
+        for name, job in REPORTS.items()
+    ]
+    # The tables are written; their sizes are counted together in one job.
+    return reduce(DataFrame.unionAll, sizes)
 
 
 # ---- reference SQL (DuckDB dialect) over the input tables, used to test the jobs ----
