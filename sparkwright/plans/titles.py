@@ -22,6 +22,7 @@ rows kept with the first failing column. Nothing is capped unless asked.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,8 +215,11 @@ def title_format_conversion(spark: SparkSession, root: str) -> DataFrame:
     report = []
     for target in TARGETS:
         held = convert_titles(spark, rows, target)
-        report.append((target, held.count(), len(held.columns)))
-    return spark.createDataFrame(report, "target string, records bigint, columns int")
+        report.append(held.agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(target).alias("target"), "records", F.lit(len(held.columns)).cast("int").alias("columns")
+        ))
+    # The conversions are written; their read-backs are counted together in one job.
+    return reduce(DataFrame.unionAll, report)
 
 
 def title_etl(spark: SparkSession, root: str, via: str = "CSV", table: str = "title_table") -> TitleLoad:

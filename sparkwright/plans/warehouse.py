@@ -327,8 +327,7 @@ def warehouse_refresh(spark: SparkSession, root: str, database: str = "sw_wareho
     p = store.replace(dim_products_of(staging), "dim_products")
     o = store.replace(dim_orders_of(staging), "dim_orders")
     store.replace(fact_right_outer_of(c, o, p), "fact_sales")
-    sizes = [(name, *store.size(name)) for name in ["staging", "dim_customers", "dim_products", "dim_orders", "fact_sales"]]
-    return spark.createDataFrame(sizes, "table_name string, rows bigint, columns int")
+    return store.sizes(["staging", "dim_customers", "dim_products", "dim_orders", "fact_sales"])
 
 
 # ---- relational database -------------------------------------------------------------

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,7 +85,13 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def size(self, name: str) -> tuple[int, int]:
-        """Rows and columns of this table's own schema."""
-        t = self.table(name)
-        return t.count(), len(t.columns)
+    def sizes(self, names: Sequence[str], name_col: str = "table_name") -> DataFrame:
+        """``name_col, rows, columns`` of each table (columns of its own schema); all
+        tables are counted together in one job when the result is evaluated."""
+        parts = []
+        for name in names:
+            t = self.table(name)
+            parts.append(t.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias(name_col), "rows", F.lit(len(t.columns)).cast("int").alias("columns")
+            ))
+        return reduce(DataFrame.unionAll, parts)
