@@ -47,7 +47,7 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] |
 
 def coerce_columns(df: DataFrame, target: Sequence[tuple[str, str]], text_limit: int,
                    accepted_name: str = "accepted", bad_name: str = "bad_column") -> DataFrame:
-    """Convert text cells to the ``target`` types, keeping the verdict per row.
+    """Convert text cells to the ``target`` types, keeping the outcome per row.
 
     INT cells go through :func:`plain_decimal_to_int`; text cells must have at most
     ``text_limit`` characters. Adds ``accepted`` and ``bad_column`` (the first

@@ -81,7 +81,7 @@ def complete_rows(rows: DataFrame, tokens_missing: bool = True) -> DataFrame:
 
 
 def checked_rows(complete: DataFrame) -> DataFrame:
-    """Complete rows with their load verdict (``accepted``, ``bad_column``)."""
+    """Complete rows with their load outcome (``accepted``, ``bad_column``)."""
     return coerce_columns(complete, TITLE_TARGET, TITLE_TEXT_LIMIT)
 
 
