@@ -12,7 +12,7 @@ JOBS = [
     products.extreme_priced_products, products.products_below_price, products.products_in_price_range,
     products.current_products_below_price, products.current_products_in_price_range,
     products.products_above_average, products.most_expensive_products, products.product_status_counts,
-    products.stock_shortfalls, products.unit_price_min_max, products.unit_price_average,
+    products.stock_shortfalls, products.stock_shortfall_summary, products.unit_price_min_max, products.unit_price_average,
     products.order_line_count, products.lines_per_product, products.products_by_unit_price,
     products.distinct_product_prices, products.approx_unit_price_quantiles, products.heavy_products,
     titles.title_string_scan, titles.title_type_inference, titles.title_empty_to_null,
@@ -22,9 +22,9 @@ JOBS = [
     warehouse.dim_customers_of, warehouse.fact_sales_inner, warehouse.fact_sales_line_grain,
     warehouse.fact_size_forecast, warehouse.staging_preview, warehouse.approx_distinct_customers_by_region,
     warehouse.warehouse_inventory, warehouse.archive_search, warehouse.archive_csv_scan,
-    warehouse.archive_manifest, collections.collection_documents_scan,
+    warehouse.archive_manifest, warehouse.archive_problems, collections.collection_documents_scan,
 ]
-PYTHON_ALLOWED = {"archive_csv_scan", "archive_manifest"}
+PYTHON_ALLOWED = {"archive_csv_scan", "archive_manifest", "archive_problems"}
 
 
 def _plan(df) -> str:
@@ -52,3 +52,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf):
     assert "LessThan(unit_price,20.0000)" in plan
     assert "ReadSchema: struct<product_id:bigint,unit_price:decimal(19,4)>" in plan
     assert "LessThan(unit_price,20.0000)" in plan.split("PushedFilters")[1].split("\n")[0]
+
+
+def test_shortfall_summary_windows_per_product_after_partial_counts(spark, sf):
+    plan = _plan(products.stock_shortfall_summary(spark, sf))
+    window = plan.split(") Window\n")[1].split("\n\n")[0]
+    assert "], [product_id#" in window  # partitioned by product, never one global window
+    details = plan.split("\n\n(1) ")[1]
+    assert details.index("HashAggregate") < details.index("Exchange")  # partial counts before the shuffle
