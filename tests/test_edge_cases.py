@@ -103,6 +103,29 @@ def test_shortfall_summary_counts_the_pairs_it_never_forms(spark):
     assert total == pairs
 
 
+@pytest.mark.parametrize("seed,parts", [(1, 1), (2, 3), (3, 7)])
+def test_shortfall_summary_matches_brute_force_pairs(spark, seed, parts):
+    import random
+
+    rng = random.Random(seed)
+    ids = [1, 2, 3, 4, None]
+    qty = [None, 0, 1, 1, 2, 3, 5, 5, 8]
+    lines = [(rng.choice(ids), rng.choice(qty)) for _ in range(120)]
+    moves = [(rng.choice(ids), rng.choice(qty)) for _ in range(60)]
+    catalogue = [(1, "a"), (2, "b"), (2, "b"), (3, "c")]
+    want = []
+    for pid, name in catalogue:
+        ls = [q for i, q in lines if i == pid and q is not None]
+        ms = [q for i, q in moves if i == pid and q is not None]
+        if ls or ms:
+            want.append((pid, name, len(ls), len(ms), sum(1 for lq in ls for mq in ms if mq < lq)))
+    p = spark.createDataFrame([(i, n, "", 0) for i, n in catalogue], PRODUCTS)
+    d = _lines(spark, [(i, 1, q) for i, q in lines]).repartition(parts)
+    t = spark.createDataFrame([(k, i, q) for k, (i, q) in enumerate(moves)], MOVES).repartition(parts)
+    got = [tuple(r) for r in P.stock_shortfall_summary_of(p, d, t).collect()]
+    assert sorted(got) == sorted(want)
+
+
 def test_status_counts_keep_null_group(spark):
     p = spark.createDataFrame([(1, "a", "", 0), (2, "b", "", 0), (3, "c", "", 1), (4, "d", "", None)], PRODUCTS)
     assert rows_of(P.product_status_counts_of(p).collect()) == rows_of([(0, 2), (1, 1), (None, 1)])
