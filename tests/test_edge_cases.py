@@ -1,5 +1,7 @@
 """Hand-built edge cases for the operators and reports."""
 
+import contextlib
+import io
 from decimal import Decimal
 
 import pytest
@@ -162,6 +164,12 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_join(big, small, "bk", "sk", residual=F.col("w") <= F.col("v"), hot_fraction=0.1, rows_per_task=10)
     plain = big.join(small, (big["bk"] == small["sk"]) & (F.col("w") <= F.col("v")))
     assert rows_of(salted.collect()) == rows_of(plain.collect())
+    unsalted = salted_join(big, small, "bk", "sk", residual=F.col("w") <= F.col("v"), rows_per_task=10**9)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        unsalted.explain(extended=True)
+    assert "_salt" not in plan.getvalue()
+    assert rows_of(unsalted.collect()) == rows_of(plain.collect())
     outer = right_outer_by_parts(big, small, "bk", "sk", salted_join(big, small, "bk", "sk", rows_per_task=10))
     expected = big.join(small, big["bk"] == small["sk"], "right")
     assert rows_of(outer.collect()) == rows_of(expected.collect())
