@@ -24,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,14 +97,19 @@ def load_typed(spark: SparkSession, complete: DataFrame, table: str = "title_tab
                database: str = "sw_titles") -> TitleLoad:
     """Create the typed target afresh, bulk-load the accepted rows, keep the rejects."""
     store = _store(spark, database)
-    checked = checked_rows(complete)
-    store.recreate_empty(table, TARGET_DDL)
-    store.append(typed_rows(checked, TITLE_TARGET), table)
-    rejected = store.replace(
-        checked.where(~F.col("accepted")).select(*[c for c in [POS] if c in complete.columns],
-                                                 "bad_column", *TITLE_KEPT),
-        f"{table}_rejects",
-    )
+    # Accepted rows and rejects are two writes of one checked frame: compute it once.
+    # Lost cached blocks are recomputed from the input.
+    checked = checked_rows(complete).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.recreate_empty(table, TARGET_DDL)
+        store.append(typed_rows(checked, TITLE_TARGET), table)
+        rejected = store.replace(
+            checked.where(~F.col("accepted")).select(*[c for c in [POS] if c in complete.columns],
+                                                     "bad_column", *TITLE_KEPT),
+            f"{table}_rejects",
+        )
+    finally:
+        checked.unpersist()
     loaded = store.table(table)
     summary = ingestion_summary(complete, loaded)
     return TitleLoad(loaded, rejected, summary)
