@@ -28,11 +28,12 @@ def heavy_hitters(df: DataFrame, col: str, fraction: float, count_name: str = "c
 
     Counts are exact: the per-key count aggregates map-side first, so the shuffle
     carries at most one row per key per task, and the threshold is a scalar
-    subquery computed once. The result has at most ``1 / fraction`` rows.
+    subquery over those counts, which reuses their shuffle instead of scanning the
+    input again. The result has at most ``1 / fraction`` rows.
     """
     present = df.where(F.col(col).isNotNull())
-    total = present.agg(F.count(F.lit(1))).scalar()
     counts = present.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+    total = counts.agg(F.sum(count_name)).scalar()  # from the per-key counts: no second scan
     return counts.where(F.col(count_name) >= total * F.lit(fraction))
 
 
