@@ -36,3 +36,11 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, name, sql, scale):
     root = os.path.join(data_dir, scale)
     assert_same_rows(getattr(P, name)(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shortfall_summary_adds_up_to_the_pair_rows(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    pairs = P.stock_shortfalls(spark, root).count()
+    total = P.stock_shortfall_summary(spark, root).agg({"shortfall_pairs": "sum"}).first()[0]
+    assert total == pairs
