@@ -60,3 +60,11 @@ def test_shortfall_summary_windows_per_product_after_partial_counts(spark, sf):
     assert "], [product_id#" in window  # partitioned by product, never one global window
     details = plan.split("\n\n(1) ")[1]
     assert details.index("HashAggregate") < details.index("Exchange")  # partial counts before the shuffle
+
+
+def test_salted_fact_plan_has_no_pairwise_join(spark, sf):
+    staging = warehouse.staging_from_rows(spark, sf)
+    c, o, p = warehouse.dim_customers_of(staging), warehouse.dim_orders_of(staging), warehouse.dim_products_of(staging)
+    plan = _plan(warehouse.fact_right_outer_of(c, o, p, hot_fraction=0.001, rows_per_task=10))
+    assert "_salt" in plan  # the hot keys really are salted here
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
