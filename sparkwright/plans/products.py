@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import salted_join
+from sparkwright.operators.joins import hot_pair_keys, salted_join
 from sparkwright.operators.ordering import with_row_index
 from sparkwright.operators.relational import count_by, top_k
 from sparkwright.operators.sketches import approx_quantiles, heavy_hitters
@@ -131,7 +131,8 @@ def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame)
 
     Moves are joined to the catalogue first (both small per product); the lines,
     which concentrate on a few hot products, are then joined with hot products
-    salted so that no single task gets a hot product's whole cross product.
+    salted so that no single task gets a hot product's whole cross product. A
+    product is hot by the line-move pairs it forms, not by its lines alone.
     """
     p = products.select("id", "product_name")
     t = moves.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
@@ -141,8 +142,9 @@ def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame)
     d = lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select(
         "product_id", F.col("quantity").alias("order_quantity")
     )
+    hot = hot_pair_keys(d, "product_id", pt, "t_product_id")
     joined = salted_join(d, pt, "product_id", "t_product_id",
-                         residual=F.col("stock_quantity") < F.col("order_quantity"))
+                         residual=F.col("stock_quantity") < F.col("order_quantity"), hot=hot)
     return joined.select("product_name", "order_quantity", "stock_quantity")
 
 

@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import hot_keys, right_outer_by_parts, salted_join
+from sparkwright.operators.joins import hot_by_work, hot_pair_keys, right_outer_by_parts, salted_join
 from sparkwright.operators.relational import drop_header_rows, project_renamed, rename_positional
 from sparkwright.operators.sketches import approx_distinct_by
 from sparkwright.schemas import (
@@ -102,29 +102,47 @@ def _customer_orders(customers: DataFrame, orders: DataFrame, salt: dict) -> Dat
     """customers JOIN orders ON orderID = orderKey, salting orders with many lines.
 
     Both dimensions hold one row per line, so an order of n lines yields n * n rows;
-    a hot order is split over salt buckets instead of landing in one task.
+    an order is hot by those pairs, and a hot order is split over salt buckets
+    instead of landing in one task.
     """
-    hot = hot_keys(orders, "orderKey", salt.get("hot_fraction", 0.001),
-                   salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    hot = hot_pair_keys(customers, "orderID", orders, "orderKey", salt.get("hot_fraction", 0.001),
+                        salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
     return salted_join(customers, orders, "orderID", "orderKey", hot=hot, **salt)
 
 
-def _product_join(co: DataFrame, orders: DataFrame, products: DataFrame, salt: dict) -> DataFrame:
-    """The product join of the fact, salting products with many order rows.
+def _product_join(co: DataFrame, customers: DataFrame, orders: DataFrame, products: DataFrame,
+                  salt: dict) -> DataFrame:
+    """The product join of the fact, salting products by the fact rows they produce.
 
-    Hot products are counted on the order dimension (one aggregate, no join): its
-    rows per product track the customer-order rows per product, which is what the
-    salt has to spread.
+    A product P yields (customer-order rows of P) x (product rows of P) fact rows.
+    The first factor is the sum, over the order rows of P, of the customer rows of
+    that order: per-key aggregates of the dimensions, so the fanned-out
+    customer-order rows are never counted directly.
     """
-    hot = hot_keys(orders, "productID", salt.get("hot_fraction", 0.001),
-                   salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    order_size = customers.where(F.col("orderID").isNotNull()).groupBy(F.col("orderID").alias("_o")).agg(
+        F.count(F.lit(1)).alias("_n_o")
+    )
+    lines = (
+        orders.where(F.col("orderKey").isNotNull() & F.col("productID").isNotNull())
+        .groupBy(F.col("orderKey").alias("_o"), F.col("productID").alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_m"))
+    )
+    co_rows = lines.join(order_size, "_o").groupBy("_k").agg(
+        F.sum(F.col("_m").cast("double") * F.col("_n_o")).alias("_co")
+    )
+    per_product = products.where(F.col("productKey").isNotNull()).groupBy(F.col("productKey").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n_p")
+    )
+    work = co_rows.join(per_product, "_k").select("_k", (F.col("_co") * F.col("_n_p")).alias("_w"))
+    hot = hot_by_work(work, "_k", "_w", salt.get("hot_fraction", 0.001),
+                      salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
     return salted_join(co, products, "productID", "productKey", hot=hot, **salt)
 
 
 def fact_inner_of(customers: DataFrame, orders: DataFrame, products: DataFrame, **salt) -> DataFrame:
     """(customers JOIN orders ON orderID = orderKey) JOIN products ON productID = productKey."""
     co = _customer_orders(customers, orders, salt)
-    return _fact_select(_product_join(co, orders, products, salt))
+    return _fact_select(_product_join(co, customers, orders, products, salt))
 
 
 def fact_right_outer_of(customers: DataFrame, orders: DataFrame, products: DataFrame, **salt) -> DataFrame:
@@ -135,7 +153,7 @@ def fact_right_outer_of(customers: DataFrame, orders: DataFrame, products: DataF
     fanned-out customer-order rows.
     """
     co = _customer_orders(customers, orders, salt)
-    inner = _product_join(co, orders, products, salt)
+    inner = _product_join(co, customers, orders, products, salt)
     with_customer = orders.join(customers.select("orderID"), orders["orderKey"] == customers["orderID"], "left_semi")
     keys = with_customer.select("productID")
     return _fact_select(right_outer_by_parts(co, products, "productID", "productKey", inner, left_keys=keys))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import right_outer_by_parts, salted_join
+from sparkwright.operators.joins import hot_keys, hot_pair_keys, right_outer_by_parts, salted_join
 from sparkwright.operators.ordering import dedupe_last_wins, with_row_index
 from sparkwright.operators.relational import drop_columns, drop_header_rows
 from sparkwright.plans import products as P
@@ -185,6 +185,19 @@ def test_salted_join_with_copies_over_partitions_equals_plain_join(spark):
     assert rows_of(salted.collect()) == rows_of(plain.collect())
 
 
+def test_hot_keys_by_pairs_catch_keys_that_are_small_on_each_side(spark):
+    # key 1: 30 x 30 = 900 pairs from few rows; key 2: 200 x 1 pairs; key 3 is cold
+    big = spark.createDataFrame([(1, i) for i in range(30)] + [(2, i) for i in range(200)] + [(3, 0), (None, 0)],
+                                "bk long, v long")
+    small = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 0), (3, 0), (None, 0)], "sk long, w long")
+    by_pairs = {r["_hot_key"]: r["_salts"] for r in hot_pair_keys(big, "bk", small, "sk", 0.1, 100).collect()}
+    assert by_pairs == {1: 9, 2: 2}
+    by_rows = {r["_hot_key"]: r["_salts"] for r in hot_keys(big, "bk", 0.1, 100).collect()}
+    assert by_rows == {2: 2}
+    salted = salted_join(big, small, "bk", "sk", hot=hot_pair_keys(big, "bk", small, "sk", 0.1, 100))
+    assert rows_of(salted.collect()) == rows_of(big.join(small, big["bk"] == small["sk"]).collect())
+
+
 def test_header_filter_drops_null_row_ids(spark):
     df = spark.createDataFrame([("Row ID",), ("1",), (None,), ("Row ID",)], "RowID string")
     assert [r[0] for r in drop_header_rows(df, "RowID", "Row ID").collect()] == ["1"]
