@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkwright.llm import piece_bpe, token_files
+from sparkwright.llm import contamination, licenses, piece_bpe, quality, token_files
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
 
@@ -30,3 +31,24 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents into SentencePiece ids, decode them, and return digests of both."""
     return piece_bpe.encode_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), digests=True)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge all documents by rule statistics and a forest calibrated on the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality.judge_documents(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find licence phrases and notices in all documents."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find passages of the benchmark in all documents."""
+    found = contamination.find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    hit = F.col("contamination")
+    return found.select("doc_id", hit["n_words"].alias("n_words"), hit["n_hit"].alias("n_hit"),
+                        F.size(hit["items"]).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(hit["items"], ",").cast("binary"), 256).alias("items_sha256"),
+                        hit["contaminated"].alias("contaminated"))
