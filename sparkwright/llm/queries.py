@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import contamination, licenses, piece_bpe, quality, token_files
+from sparkwright.llm import boilerplate, contamination, licenses, piece_bpe, quality, token_files
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
 
@@ -52,3 +52,11 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.size(hit["items"]).cast("long").alias("n_items"),
                         F.sha2(F.array_join(hit["items"], ",").cast("binary"), 256).alias("items_sha256"),
                         hit["contaminated"].alias("contaminated"))
+
+
+def page_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text of all web pages without the lines that their host repeats on many pages."""
+    pages = read_table(spark, sf_dir, "pages").select(
+        "page_id", "url", boilerplate.host_of(F.col("url")).alias("host"), boilerplate.page_text(F.col("html")).alias("text"))
+    return boilerplate.drop_site_lines(pages, site="host").select(
+        "page_id", "url", "host", "line_counts.n_lines", "line_counts.n_dropped", "text")
