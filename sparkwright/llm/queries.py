@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import boilerplate, contamination, licenses, piece_bpe, quality, token_files
+from sparkwright.llm import boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, token_files
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def page_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "url", boilerplate.host_of(F.col("url")).alias("host"), boilerplate.page_text(F.col("html")).alias("text"))
     return boilerplate.drop_site_lines(pages, site="host").select(
         "page_id", "url", "host", "line_counts.n_lines", "line_counts.n_dropped", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents whose three-word shingles agree by at least 85 %."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"), size=3, per_cent=85)
