@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, token_files
+from sparkwright.llm import boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
 
@@ -65,3 +65,13 @@ def page_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose three-word shingles agree by at least 85 %."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"), size=3, per_cent=85)
+
+
+def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove strings of 400 bytes that occur more than once from all documents."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents"), digests=True)
+
+
+def repeated_word_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove sequences of 20 words that occurred earlier from all documents."""
+    return repeated_words.remove_earlier_words(read_table(spark, sf_dir, "documents"), digests=True)
