@@ -18,13 +18,19 @@ def winnowed(words: Column, gram: int, window: int) -> Column:
     (the leftmost of equal ones). So texts that share ``window`` words share a kept hash.
     """
     run = window - gram + 1
-    hashes = F.transform(gram_hashes(words, gram), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
-    kept = bind(hashes, lambda all_hashes: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(all_hashes) - run + 1, F.lit(1))),
-        lambda i: F.array_min(F.slice(all_hashes, i, run))))
-    # The least hash stays the same over neighbouring windows, so repeats stand side by side.
-    return bind(kept, lambda least: F.filter(least, lambda x, i: x.isNotNull() & (
-        (i == 0) | (F.get(least, F.greatest(i - 1, F.lit(0)))["place"] != x["place"]))))
+
+    def least(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - run + 1, F.lit(1))),
+                           lambda i: F.array_min(F.slice(hashes, i, run)))
+
+    def kept(hashes: Column, mins: Column) -> Column:
+        # A window keeps what the one before it kept, unless that has left it or a lesser hash has come.
+        place = F.transform(mins, lambda low, i: F.when(
+            low.isNotNull() & ((i == 0) | (low != F.get(mins, i - 1)) | (F.get(hashes, i - 1) == low)),
+            F.struct(low.alias("hash"), (i + F.array_position(F.slice(hashes, i + 1, run), low).cast("int") - 1).alias("place"))))
+        return F.filter(place, lambda x: x.isNotNull())
+
+    return bind(gram_hashes(words, gram), lambda hashes: bind(least(hashes), lambda mins: kept(hashes, mins)))
 
 
 def matching_runs(words: Column, item: Column, start: Column, window: int) -> Column:
@@ -78,9 +84,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     places = F.flatten(F.transform(F.flatten(F.transform("found", lambda f: f["runs"])),
                                    lambda run: F.sequence(run["first"], run["end"] - 1)))
     own = [c for c in docs.columns if c != "contamination"]
-    judged = (docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col("doc_id").alias("doc"),
-                          plain_words(F.col("text")).alias("words"))
-              .join(hits, "doc", "left")
+    judged = (docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col("doc_id").alias("doc"))
+              .join(hits, "doc", "left").withColumn("words", plain_words(F.col("row").getField("text")))
               .select("row", F.size("words").cast("long").alias("n_words"), found.alias("found"))
               .select("row", "n_words", F.size(F.array_distinct(places)).cast("long").alias("n_hit"),
                       F.array_sort(F.array_distinct(F.transform("found", lambda f: f["item"]))).alias("items")))
