@@ -140,7 +140,7 @@ def gather(data: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.
     return data[ranges(offsets[rows], counts)], counts
 
 
-def text_chunks(batches, column: str = "text", most: int = 4 << 20):
+def text_chunks(batches, column: str = "text", most: int = 1 << 20):
     """Cut Arrow batches into pieces of about ``most`` text bytes: (rows, bytes, row starts)."""
     for batch in batches:
         data, starts = flat_bytes(batch.column(column))
