@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer literal: optional sign and digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 # A number literal: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -33,7 +33,7 @@ def plain_decimal_to_int(c: Column | str) -> Column:
     c = _col(c)
     whole = F.regexp_extract(c, r"^[+-]?([0-9]+)", 1).try_cast("bigint")
     first_fraction = F.regexp_extract(c, r"\.([0-9])", 1)
-    magnitude = whole + F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    magnitude = F.try_add(whole, F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0)))
     value = F.when(c.startswith("-"), -magnitude).otherwise(magnitude)
     ok = c.rlike(PLAIN_DECIMAL) & value.between(INT_MIN, INT_MAX)
     return F.when(ok, value.cast("int"))

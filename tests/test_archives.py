@@ -133,4 +133,21 @@ def test_archive_problems_name_members_that_do_not_parse(spark, scratch):
     problems = {(r["path"], r["member"]) for r in problems_of(scan).collect()}
     assert problems == {("s://in/one.zip", "a/short.csv"), ("s://in/one.zip", "a/quote.csv"), ("s://in/cut.zip", None)}
     records = records_of(scan).collect()
-    assert {r["member"] for r in records} == {"a/good.csv"} and len(records) == 3
+    # Only the bad record of a member is left out.
+    assert {r["member"] for r in records} == {"a/good.csv", "a/short.csv", "a/quote.csv"} and len(records) == 9
+
+
+def test_archive_members_with_long_records_and_without_dates(spark):
+    from sparkwright.sources.archives import records_of, zip_csv_scan, zip_manifest
+
+    # made-up archive: a field of 3 MB between short records, stored without a date
+    lines = [",".join(f"{r}-{c}" for c in range(21)) for r in range(101)]
+    lines[50] = "y" * 3_000_000 + lines[50]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        info = zipfile.ZipInfo("long.csv")
+        info.date_time = (1980, 0, 0, 0, 0, 0)
+        zf.writestr(info, "\n".join(lines) + "\n")
+    archives = spark.createDataFrame([("s://in/long.zip", buf.getvalue())], "path string, content binary")
+    assert records_of(zip_csv_scan(archives)).count() == 101
+    assert [(r["member"], r["modified"]) for r in zip_manifest(archives).collect()] == [("long.csv", None)]

@@ -33,3 +33,11 @@ CASES = [
 def test_title_job_matches_sql(spark, data_dir, name, sql, scale):
     root = os.path.join(data_dir, scale)
     assert_same_rows(getattr(TT, name)(spark, root), root, sql)
+
+
+def test_numbers_with_a_line_break_or_too_many_digits_are_refused(spark):
+    from sparkwright.functions.numbers import is_integer_literal, plain_decimal_to_int
+
+    cells = spark.createDataFrame([("8",), ("8\n",), ("9223372036854775807.5",), ("-2.5",)], "cell string")
+    got = cells.select(plain_decimal_to_int("cell"), is_integer_literal("cell")).collect()
+    assert [tuple(r) for r in got] == [(8, True), (None, False), (None, False), (-3, False)]
