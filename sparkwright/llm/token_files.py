@@ -139,7 +139,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, path: str, shard_to
         if ids:
             yield flush()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Ranges of ids only: Spark sends a sample of the range columns to the driver.
+    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(run, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path))
 
 
