@@ -50,8 +50,7 @@ class WordCodes:
         offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(counts)])
         short = int((ends[first[new]] - starts[first[new]] <= self.longest).sum())
         kept = new[:short]
-        keys, rows = np.concatenate([self.keys, distinct[kept]]), np.concatenate([self.rows, row[kept]])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.rows = keys[order], rows[order]
+        slot = np.searchsorted(self.keys, distinct[kept])  # both are in order, so this merges them
+        self.keys, self.rows = np.insert(self.keys, slot, distinct[kept]), np.insert(self.rows, slot, row[kept])
         self.ids, self.offsets = flat[: offsets[have + short]], offsets[: have + short + 1]
         return gather(flat, offsets, row[back])
