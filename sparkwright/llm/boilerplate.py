@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.llm.components import stored
+
 _BLOCKS = ("p|div|br|li|ul|ol|h[1-6]|table|tr|td|th|article|section|nav|header|footer|title|body|head|html|main|aside|"
            "blockquote|pre|figure|form|dl|dt|dd|hr")
 
@@ -44,6 +46,8 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
     # A site has at most (lines a page) / ratio such lines, however many pages it has.
     dropped = (shared.join(pages, "site").where(F.col("count") > ratio * F.col("pages"))
                .groupBy("site").agg(F.collect_list("line").alias("dropped")))
+    # Once written, its size is known: if Spark can broadcast it, the pages stay where they are.
+    dropped = stored(dropped, "site-lines")
 
     own = [c for c in docs.columns if c != "line_counts"]
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
