@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files
+from sparkwright.llm.components import stored
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
 
@@ -58,7 +59,8 @@ def page_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text of all web pages without the lines that their host repeats on many pages."""
     pages = read_table(spark, sf_dir, "pages").select(
         "page_id", "url", boilerplate.host_of(F.col("url")).alias("host"), boilerplate.page_text(F.col("html")).alias("text"))
-    return boilerplate.drop_site_lines(pages, site="host").select(
+    # The lines are counted first and dropped later: written once, the text is taken out of the HTML only once.
+    return boilerplate.drop_site_lines(stored(pages, "page-text"), site="host").select(
         "page_id", "url", "host", "line_counts.n_lines", "line_counts.n_dropped", "text")
 
 
