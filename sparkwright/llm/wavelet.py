@@ -26,9 +26,9 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, levels: int) -> WaveletMatrix:
         planes = []
         for level in range(levels - 1, -1, -1):
-            bit = (tokens >> level & 1).astype(bool)
+            bit = (tokens & tokens.dtype.type(1 << level)) != 0
             planes.append(np.packbits(bit).tobytes())
-            tokens = np.concatenate([tokens[~bit], tokens[bit]])
+            tokens = np.concatenate([tokens.take(np.flatnonzero(~bit)), tokens.take(np.flatnonzero(bit))])
         return cls(len(tokens), levels, b"".join(planes))
 
     def tobytes(self) -> bytes:
@@ -36,13 +36,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, rebuilt from the lowest plane upwards."""
-        out = np.zeros(self.n, dtype=np.uint32)
+        out = np.zeros(self.n, dtype=np.uint16 if self.levels <= 16 else np.uint32)
         for level in range(self.levels - 1, -1, -1):
-            bit = np.unpackbits(self.planes[level], count=self.n).astype(bool)
-            zeros = self.n - int(np.count_nonzero(bit))
+            bit = np.unpackbits(self.planes[level], count=self.n).view(bool)
+            ones = np.flatnonzero(bit)
+            zeros = self.n - len(ones)
             above = np.empty_like(out)
-            above[~bit] = out[:zeros]
-            above[bit] = out[zeros:] | np.uint32(1 << (self.levels - 1 - level))
+            above[np.flatnonzero(~bit)] = out[:zeros]
+            above[ones] = out[zeros:] | out.dtype.type(1 << (self.levels - 1 - level))
             out = above
         return out
 
