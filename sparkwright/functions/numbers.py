@@ -39,6 +39,16 @@ def plain_decimal_to_int(c: Column | str) -> Column:
     return F.when(ok, value.cast("int"))
 
 
+def plain_amount(c: Column | str) -> Column:
+    """A plain decimal of up to 15 whole digits, rounded to 4 places, halves away from zero.
+
+    Null for every other text. Places after the fifth can't change the result.
+    """
+    c = _col(c)
+    value = F.regexp_extract(c, r"^[+-]?[0-9]+(\.[0-9]{1,5})?", 0).try_cast("decimal(20,5)")
+    return F.when(c.rlike(r"^[+-]?[0-9]{1,15}(\.[0-9]+)?\z"), F.round(value, 4).cast("decimal(38,4)"))
+
+
 def fits_varchar(c: Column | str, limit: int) -> Column:
     """True when the text has at most ``limit`` characters (Unicode code points)."""
     return F.char_length(_col(c)) <= F.lit(limit)

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.functions.missing import is_missing
+from sparkwright.functions.numbers import PLAIN_DECIMAL
 from sparkwright.operators.cleaning import (
     coerce_columns,
     drop_incomplete,
@@ -127,6 +129,22 @@ def ingestion_summary(frame: DataFrame, table: DataFrame) -> DataFrame:
     return sides.unionByName(tables)
 
 
+def ratings_by_genre(rows: DataFrame) -> DataFrame:
+    """Titles, rated titles and mean rating per genre; rows equal in all cells are one title.
+
+    Genres are compared exactly, without spaces around them; a rating counts if it is a
+    plain decimal number.
+    """
+    parts = F.transform(F.split("genres", ","), lambda genre: F.trim(genre))
+    genres = F.array_distinct(F.filter(parts, lambda genre: genre != ""))
+    rating = F.when(F.col("rating").rlike(PLAIN_DECIMAL), F.col("rating").try_cast("double"))
+    return (
+        rows.where(~is_missing("genres")).select(*TITLE_COLUMNS).distinct()
+        .select(F.explode(genres).alias("genre"), rating.alias("rating"))
+        .groupBy("genre").agg(F.count(F.lit(1)).alias("titles"), F.count("rating").alias("rated"), F.avg("rating").alias("mean_rating"))
+    )
+
+
 # ---- format conversions ------------------------------------------------------------
 
 def export_keyed_json(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -260,6 +278,10 @@ def title_ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     return title_etl(spark, root, "CSV").summary
 
 
+def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings_by_genre(title_rows(spark, root))
+
+
 def title_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Complete title rows the typed load refuses, with the first failing column.
 
@@ -357,3 +379,10 @@ TITLE_LOAD_REJECTS_SQL = f"""
 SELECT src_pos, bad AS bad_column, {_cells(TITLE_KEPT)}
 FROM (SELECT *, {_BAD} AS bad FROM ({_COMPLETE_CSV})) WHERE bad IS NOT NULL
 """
+GENRE_RATINGS_SQL = f"""
+WITH titles AS (SELECT DISTINCT {_cells(TITLE_COLUMNS)} FROM title_rows),
+     named AS (SELECT CASE WHEN regexp_full_match(rating, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(rating AS DOUBLE) END AS rating,
+                      unnest(list_distinct(list_transform(string_split(genres, ','), lambda x: trim(x, ' ')))) AS genre
+               FROM titles WHERE genres NOT IN ({', '.join(f"'{t}'" for t in MISSING_TOKENS)}))
+SELECT genre, count(*) AS titles, count(rating) AS rated, avg(rating) AS mean_rating FROM named WHERE genre <> '' GROUP BY genre
+"""

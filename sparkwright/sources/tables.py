@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,14 +50,15 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{_ident(name)}")
 
-    def _point(self, name: str, path: str, fmt: str, schema_ddl: str | None = None) -> None:
+    def _point(self, name: str, path: str, fmt: str, schema: StructType) -> None:
         table = self.qualified(name)
-        if self.exists(name):
+        columns = lambda s: [(f.name, f.dataType.simpleString()) for f in s]
+        if self.exists(name) and columns(self.table(name).schema) == columns(schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {table}")
-        else:
-            cols = f"({schema_ddl}) " if schema_ddl else ""
-            self.spark.sql(f"CREATE TABLE {table} {cols}USING {fmt} LOCATION '{path}'")
+        else:  # the catalog keeps a table's columns, so other columns need a new entry; no files go
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{path}'")
 
     def new_version_path(self, name: str) -> str:
         return f"{self.location}/{_ident(name)}/v-{uuid.uuid4().hex}"
@@ -66,7 +68,7 @@ class Warehouse:
         fmt = fmt or self.format
         path = self.new_version_path(name)
         df.write.format(fmt).mode("errorifexists").save(path)
-        self._point(name, path, fmt)
+        self._point(name, path, fmt, df.schema)
         return self.spark.table(self.qualified(name))
 
     def recreate_empty(self, name: str, schema_ddl: str, fmt: str | None = None) -> DataFrame:
