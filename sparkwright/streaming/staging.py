@@ -33,11 +33,16 @@ LANDED_SCHEMA = T.StructType([
 
 
 def landed_parquet_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` (matching ``glob``) as a stream of rows."""
+                          bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream of rows.
+
+    ``glob`` matches files or folders of files. A micro-batch takes new files of up to
+    ``bytes_per_batch`` in all, at least one.
+    """
+    # In braces even a plain name is a pattern, which may stand for a file or a folder.
     return (
-        spark.readStream.schema(schema).option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{folder.rstrip('/')}/{{{glob}}}")
     )
 
 

@@ -58,3 +58,14 @@ def test_stream_jobs_match_batch_jobs(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     assert rows_of(S.stream_stage_extract(spark, root).collect()) == rows_of(W.staging_from_rows(spark, root).collect())
     assert rows_of(S.stream_stage_archives(spark, root).collect()) == rows_of(W.stage_extract_archives(spark, root).collect())
+
+
+def test_stream_job_reads_a_table_stored_as_a_growing_folder(spark, data_dir, scratch):
+    table = pq.read_table(os.path.join(data_dir, "odd", "store_extract_rows.parquet"))
+    folder, n = os.path.join(scratch, "store_extract_rows.parquet"), table.num_rows
+    os.makedirs(folder)
+    for i in range(4):
+        _land(table, folder, f"part-{i}.parquet", i * n // 4, (i + 1) * n // 4)
+        if i != 1:  # two files arrive between the first run and the second
+            got = S.stream_stage_extract(spark, scratch).collect()
+            assert rows_of(got) == rows_of(W.staging_from_rows(spark, scratch).collect())
