@@ -105,8 +105,7 @@ def _customer_orders(customers: DataFrame, orders: DataFrame, salt: dict) -> Dat
     an order is hot by those pairs, and a hot order is split over salt buckets
     instead of landing in one task.
     """
-    hot = hot_pair_keys(customers, "orderID", orders, "orderKey", salt.get("hot_fraction", 0.001),
-                        salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    hot = hot_pair_keys(customers, "orderID", orders, "orderKey", **salt)
     return salted_join(customers, orders, "orderID", "orderKey", hot=hot, **salt)
 
 
@@ -133,9 +132,8 @@ def _product_join(co: DataFrame, customers: DataFrame, orders: DataFrame, produc
     per_product = products.where(F.col("productKey").isNotNull()).groupBy(F.col("productKey").alias("_k")).agg(
         F.count(F.lit(1)).alias("_n_p")
     )
-    work = co_rows.join(per_product, "_k").select("_k", (F.col("_co") * F.col("_n_p")).alias("_w"))
-    hot = hot_by_work(work, "_k", "_w", salt.get("hot_fraction", 0.001),
-                      salt.get("rows_per_task", 1_000_000), salt.get("max_salt", 512))
+    work = co_rows.join(per_product, "_k").select("_k", "_n_p", (F.col("_co") * F.col("_n_p")).alias("_w"))
+    hot = hot_by_work(work, "_k", "_w", small_rows="_n_p", **salt)
     return salted_join(co, products, "productID", "productKey", hot=hot, **salt)
 
 

@@ -281,3 +281,13 @@ def test_fact_with_a_hot_order_equals_plain_joins(spark):
     plain = W._fact_select(co.join(p, co["productID"] == p["productKey"], "right"))
     salted = W.fact_right_outer_of(c, o, p, hot_fraction=0.05, rows_per_task=5)
     assert rows_of(salted.collect()) == rows_of(plain.collect())
+
+
+def test_no_key_above_the_limit_stays_whole_when_both_sides_are_large(spark):
+    # 40 keys of 50 x 50 pairs: each holds a small part of all pairs but more than a task should
+    big = spark.range(2000).select((F.col("id") % 40).alias("bk"), F.col("id").alias("v"))
+    small = spark.range(2000).select((F.col("id") % 40).alias("sk"), F.col("id").alias("w"))
+    hot = hot_pair_keys(big, "bk", small, "sk", rows_per_task=100)
+    assert {(r["_salts"], r["_small_parts"]) for r in hot.collect()} == {(25, 5)} and hot.count() == 40
+    salted = salted_join(big, small, "bk", "sk", hot=hot)
+    assert rows_of(salted.collect()) == rows_of(big.join(small, big["bk"] == small["sk"]).collect())
