@@ -43,11 +43,14 @@ from sparkwright.operators.ordering import dedupe_last_wins, first_rows, with_ro
 from sparkwright.operators.relational import drop_columns
 from sparkwright.schemas import MISSING_TOKENS, TITLE_COLUMNS, TITLE_DROPPED, TITLE_KEPT, TITLE_TARGET, TITLE_TEXT_LIMIT
 from sparkwright.session import fresh_path, work_path
-from sparkwright.sources.csv import read_csv_lossless, write_csv_lossless
+from sparkwright.sources.csv import read_csv_lossless, read_csv_strings, write_csv_lossless
 from sparkwright.sources.keyed_json import parse_keyed_json, read_keyed_json, write_keyed_json
+from sparkwright.sources.shards import read_whole_files
 from sparkwright.sources.tables import Warehouse, read_table
 
 POS = "src_pos"
+#: Columns that say where a row came from; they pass through cleaning beside the title cells.
+PLACE = (POS, "file")
 TARGETS = ("CSV", "JSON", "SQL")
 TITLE_ROW_SCHEMA = T.StructType(
     [T.StructField(POS, T.LongType())] + [T.StructField(c, T.StringType()) for c in TITLE_COLUMNS]
@@ -80,7 +83,7 @@ def complete_rows(rows: DataFrame, tokens_missing: bool = True) -> DataFrame:
     """
     kept = drop_columns(rows, TITLE_DROPPED)
     out = drop_incomplete(kept, TITLE_KEPT) if tokens_missing else drop_incomplete(kept, TITLE_KEPT, tokens=None)
-    return out.select(*[c for c in [POS] if c in out.columns], *TITLE_KEPT)
+    return out.select(*[c for c in PLACE if c in out.columns], *TITLE_KEPT)
 
 
 def checked_rows(complete: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def load_typed(spark: SparkSession, complete: DataFrame, table: str = "title_tab
         store.recreate_empty(table, TARGET_DDL)
         store.append(typed_rows(checked, TITLE_TARGET), table)
         rejected = store.replace(
-            checked.where(~F.col("accepted")).select(*[c for c in [POS] if c in complete.columns],
+            checked.where(~F.col("accepted")).select(*[c for c in PLACE if c in complete.columns],
                                                      "bad_column", *TITLE_KEPT),
             f"{table}_rejects",
         )
@@ -119,7 +122,7 @@ def load_typed(spark: SparkSession, complete: DataFrame, table: str = "title_tab
 
 def ingestion_summary(frame: DataFrame, table: DataFrame) -> DataFrame:
     """Record and column counts of the cleaned frame and of the loaded table itself."""
-    frame_cols = len([c for c in frame.columns if c != POS])
+    frame_cols = len([c for c in frame.columns if c not in PLACE])
     sides = frame.agg(F.count(F.lit(1)).alias("records")).select(
         F.lit("frame").alias("side"), "records", F.lit(frame_cols).cast("int").alias("columns")
     )
@@ -246,8 +249,33 @@ def title_format_conversion(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionAll, report)
 
 
-def title_etl(spark: SparkSession, root: str, via: str = "CSV", table: str = "title_table") -> TitleLoad:
-    """The whole title job through one branch (see the module docstring)."""
+def load_title_files(spark: SparkSession, csv: str, json: str, table: str = "title_table_from_files") -> TitleLoad:
+    """Load title listings from CSV files with a header and keyed JSON files into one typed table.
+
+    CSV cells that are empty or NA-like tokens count as missing, JSON ones only if empty.
+    The table is replaced. Beside it are saved ``<table>_rejects``, the rows refused with
+    their ``file`` and first failing column, ``<table>_quarantine``, JSON files that aren't
+    keyed JSON, and ``<table>_files``, records and columns of each source file.
+    """
+    store = _store(spark)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in TITLE_COLUMNS])
+    listed = read_csv_strings(spark, csv, schema).select(F.col("_metadata.file_path").alias("file"), *TITLE_COLUMNS)
+    records, quarantine = parse_keyed_json(read_whole_files(spark, json), TITLE_COLUMNS)
+    records = records.select(F.col("path").alias("file"), *TITLE_COLUMNS)
+    store.replace(quarantine, f"{table}_quarantine")
+    store.replace(listed.union(records).groupBy("file").agg(F.count(F.lit(1)).alias("records")).withColumn(
+        "columns", F.lit(len(TITLE_COLUMNS))), f"{table}_files")
+    complete = complete_rows(listed).union(complete_rows(empty_cells_to_null(records, TITLE_COLUMNS), tokens_missing=False))
+    return load_typed(spark, complete, table)
+
+
+def title_etl(spark: SparkSession, root: str, via: str = "CSV", table: str = "title_table",
+              limit: int | None = None) -> TitleLoad:
+    """The whole title job through one branch (see the module docstring).
+
+    ``limit`` loads only so many complete rows, the first of the file (any rows by the
+    ``JSON`` branch, whose records have no place in a file).
+    """
     rows = title_rows(spark, root)
     if via == "CSV":
         complete = complete_rows(rows)
@@ -259,6 +287,8 @@ def title_etl(spark: SparkSession, root: str, via: str = "CSV", table: str = "ti
         complete = complete_rows(staged)
     else:
         raise ValueError(f"unknown branch {via!r}; choose one of {TARGETS}")
+    if limit is not None:
+        complete = (complete.orderBy(POS) if POS in complete.columns else complete).limit(limit)
     return load_typed(spark, complete, f"{table}_{via.lower()}")
 
 

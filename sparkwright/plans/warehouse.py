@@ -20,7 +20,8 @@ Skew: the product join multiplies rows, so hot product ids are salted (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from sparkwright.schemas import (
     STAGING_COLUMNS,
 )
 from sparkwright.session import work_path
-from sparkwright.sources.archives import find_files, problems_of, records_of, zip_csv_scan
+from sparkwright.sources.archives import find_files, problems_of, read_landing_folder, records_of, zip_csv_scan
 from sparkwright.sources.jdbc import JdbcDatabase
 from sparkwright.sources.tables import Warehouse, read_table
 
@@ -315,21 +316,75 @@ def archive_problems(spark: SparkSession, root: str) -> DataFrame:
 def stage_archives(spark: SparkSession, archives: DataFrame, store: Warehouse) -> DataFrame:
     """Staging from archives, saved with its quarantine of unreadable archives.
 
-    The archive scan is persisted for the two writes so each archive is decoded
-    once; lost cached blocks are simply recomputed from the archives.
+    The lines of all archives are saved once, as ``archive_lines``, so each archive is
+    decoded once and a lost executor costs no second pass over the archives.
     """
-    scan = zip_csv_scan(archives).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.replace(problems_of(scan), "archive_quarantine")
-        return store.replace(staging_of(records_of(scan)), "staging")
-    finally:
-        scan.unpersist()
+    scan = store.replace(zip_csv_scan(archives), "archive_lines")
+    store.replace(problems_of(scan), "archive_quarantine")
+    return store.replace(staging_of(records_of(scan)), "staging")
 
 
 def stage_extract_archives(spark: SparkSession, root: str) -> DataFrame:
     return stage_archives(spark, zip_archives(spark, root), _store(spark))
 
 
+def build_star(store: Warehouse, staging: DataFrame) -> None:
+    """Replace the three dimension tables and the right outer fact from staging."""
+    c = store.replace(dim_customers_of(staging), "dim_customers")
+    p = store.replace(dim_products_of(staging), "dim_products")
+    o = store.replace(dim_orders_of(staging), "dim_orders")
+    store.replace(fact_right_outer_of(c, o, p), "fact_sales")
+
+
+def refresh_from_folder(spark: SparkSession, folder: str, database: str = "sw_landing") -> DataFrame:
+    """Load the whole warehouse from a landing folder and log what each file gave.
+
+    Every ``.zip`` archive and loose ``.csv`` extract at any depth is staged, and the
+    dimensions and the fact are built from staging; all tables are replaced. The log, saved
+    as ``landing_log``, has one row per file: ``path`` under the folder, ``status``
+    (``loaded``, ``rejected`` for an unreadable archive, ``ignored`` for any other suffix;
+    case matters) and ``rows`` of staging it gave. Its ``error`` is null unless rejected.
+    Files without any bytes aren't listed, as Spark's readers pass them over.
+    """
+    store = _store(spark, database)
+    inside = re.sub("^file:/+", "/", folder.rstrip("/")) + "/"
+    files = read_landing_folder(spark, folder).select("path")
+    build_star(store, stage_archives(spark, files.where(F.col("path").endswith(".zip") | F.col("path").endswith(".csv")), store))
+
+    lines = store.table("archive_lines")
+    staged = drop_header_rows(records_of(lines), POSITIONAL_COLUMNS[0], HEADER_ROW_ID)
+    rejected = problems_of(lines).where("member is null").select("path", "error")
+    relative = F.substring("path", F.locate(inside, F.col("path")) + len(inside), F.length("path")).alias("path")
+    store.recreate_empty("landing_log", "path STRING, status STRING, rows BIGINT, error STRING")
+    store.append(rejected.select(relative, F.lit("rejected"), F.lit(0), "error"), "landing_log", ["path", "status", "rows", "error"])
+    status = F.when(F.col("path").endswith(".zip") | F.col("path").endswith(".csv"), "loaded").otherwise("ignored")
+    counts = staged.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
+    store.append(files.join(rejected, "path", "left_anti").join(counts, "path", "left").select(
+        relative, status, F.coalesce("rows", F.lit(0))), "landing_log", ["path", "status", "rows"])
+    return store.table("landing_log").select("path", "status", "rows")
+
+
+def add_new_lines(store: Warehouse, lines: DataFrame) -> None:
+    """Add to ``staging`` each distinct line it lacks; null equals null, all else is compared exactly.
+
+    One append is the only write, so a failed run leaves the table as it was and a second
+    run adds nothing. The line-grain fact is a view on staging and gains the same lines.
+    """
+    store.append(lines.select(*STAGING_COLUMNS).subtract(store.table("staging")), "staging")
+
+
+def warehouse_incremental_load(spark: SparkSession, root: str, database: str = "sw_incremental") -> DataFrame:
+    """Fill a new warehouse from the archives, then add the extract rows that it lacks."""
+    store = _store(spark, database)
+    store.recreate_empty("staging", ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS))
+    source = dict(DIM_CUSTOMERS + DIM_ORDERS + DIM_PRODUCTS)
+    facts = ", ".join(f"`{source[column]}` AS `{name}`" for name, _, column in FACT_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {store.qualified('fact_sales_lines')} AS SELECT {facts} FROM {store.qualified('staging')}")
+    add_new_lines(store, staging_of(records_of(zip_csv_scan(zip_archives(spark, root)))))
+    add_new_lines(store, staging_from_rows(spark, root))
+    return store.table("staging")
+
+
 def warehouse_refresh(spark: SparkSession, root: str, database: str = "sw_warehouse_refresh") -> DataFrame:
     """Archives -> staging -> dimensions -> right outer fact, all saved as tables.
 
@@ -338,11 +393,7 @@ def warehouse_refresh(spark: SparkSession, root: str, database: str = "sw_wareho
     Returns ``table_name, rows, columns`` of the five saved tables.
     """
     store = _store(spark, database)
-    staging = stage_archives(spark, zip_archives(spark, root), store)
-    c = store.replace(dim_customers_of(staging), "dim_customers")
-    p = store.replace(dim_products_of(staging), "dim_products")
-    o = store.replace(dim_orders_of(staging), "dim_orders")
-    store.replace(fact_right_outer_of(c, o, p), "fact_sales")
+    build_star(store, stage_archives(spark, zip_archives(spark, root), store))
     return store.sizes(["staging", "dim_customers", "dim_products", "dim_orders", "fact_sales"])
 
 

@@ -80,8 +80,16 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({schema_ddl}) USING {fmt} LOCATION '{path}'")
         return self.spark.table(self.qualified(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append rows, matching columns by position as ``INSERT INTO t SELECT`` does."""
+    def append(self, df: DataFrame, name: str, columns: Sequence[str] | None = None) -> None:
+        """Append rows, matching columns by position as ``INSERT INTO t SELECT`` does.
+
+        With ``columns``, the rows fill these columns of the table in this order, and its
+        other columns are null.
+        """
+        if columns is not None:
+            given = df.toDF(*columns)
+            df = given.select(*[F.col(f"`{f.name}`") if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in self.table(name).schema])
         df.write.insertInto(self.qualified(name), overwrite=False)
 
     def table(self, name: str) -> DataFrame:

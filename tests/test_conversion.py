@@ -54,3 +54,19 @@ def test_collection_scan_unions_fields(spark, data_dir):
     docs = scan_collection(CL._store(spark), "dim_products")
     assert "productKey" in docs.columns
     assert docs.count() == CL._store(spark).table("dim_products").count()
+
+
+def test_every_source_converts_to_every_format_without_loss(spark, data_dir, scratch):
+    sources = C.conversion_sources(spark, os.path.join(data_dir, "sf0.001"))
+    for source, (df, key, order, unwritten) in sources.items():
+        held = df.drop(*unwritten)
+        for target in C.FORMATS:
+            location = os.path.join(scratch, f"{source}_{target}") if target != "SQL" else f"pair_{source.lower()}"
+            back = C.convert(spark, df, target, location, key, order, unwritten)
+            want = held
+            if target == "JSON":  # one record per key, the last one
+                last = df.groupBy(F.coalesce(F.col(key), F.lit("")).alias("k")).agg(F.max(order).alias("o"))
+                want = df.join(last, (F.coalesce(F.col(key), F.lit("")) == last.k) & (F.col(order) == last.o), "left_semi")
+                want = want.drop(*unwritten, order)
+            assert back.columns == want.columns, (source, target)
+            assert rows_of(back.collect()) == rows_of(C.as_text(want).collect()), (source, target)
