@@ -1,4 +1,4 @@
-"""Projections, filters, simple aggregates and top-k.
+"""Projections by mapping or position, header removal, counts by key and top-k.
 
 All of these are thin, declarative DataFrame expressions so Catalyst can push
 filters and column pruning into the scans.
@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``SELECT a, b``: duplicates stay."""
-    return df.select(*cols)
-
-
 def project_renamed(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
     """Select ``source`` columns renamed to ``target``, in mapping order: [(target, source)]."""
     return df.select(*[F.col(src).alias(dst) for dst, src in mapping])
@@ -37,49 +32,17 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_below(df: DataFrame, col: str, bound) -> DataFrame:
-    """Strictly below ``bound``; nulls drop out."""
-    return df.where(F.col(col) < F.lit(bound))
-
-
-def filter_open_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """``lo < col < hi``: both ends excluded."""
-    return df.where((F.col(col) > F.lit(lo)) & (F.col(col) < F.lit(hi)))
-
-
 def drop_header_rows(df: DataFrame, col: str, label: str) -> DataFrame:
     """Drop repeated header lines; a null in ``col`` drops too, as ``col != label`` is null."""
     return df.where(F.col(col) != F.lit(label))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def min_max(df: DataFrame, col: str, lo_name: str = "min_value", hi_name: str = "max_value") -> DataFrame:
-    """One row holding the smallest and largest non-null value (one pass)."""
-    return df.agg(F.min(col).alias(lo_name), F.max(col).alias(hi_name))
-
-
-def average(df: DataFrame, col: str, name: str = "avg_value", count_name: str = "n") -> DataFrame:
-    """One row: mean of non-null values (as DOUBLE) and how many there were."""
-    return df.agg(F.avg(F.col(col)).cast("double").alias(name), F.count(col).alias(count_name))
-
-
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """``GROUP BY keys`` with ``COUNT(*)``; null is its own group. Partial aggregation
     runs map-side, so a hot key costs one row per task before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_rows(df: DataFrame, name: str = "records") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 
