@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.llm.components import stored
+from sparkwright.llm.components import connected_components, stored
+from sparkwright.llm.native_text import bind, gram_hashes, plain_words
 
 _BLOCKS = ("p|div|br|li|ul|ol|h[1-6]|table|tr|td|th|article|section|nav|header|footer|title|body|head|html|main|aside|"
            "blockquote|pre|figure|form|dl|dt|dd|hr")
@@ -23,28 +24,56 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def _line_keys(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
+def _same_pages(pages: DataFrame, held: DataFrame, per_cent: int, size: int = 5) -> DataFrame:
+    """``page`` and ``group`` of pages with a near copy on their site; all others are left out.
+
+    Each line leads from the pages that hold it to the least of them. A page is compared with
+    those that lines of a tenth of its text lead to: ten at most, however common a line is.
+    """
+    pairs = stored(held.where("page <> leader").groupBy("page", "leader").agg(F.sum("length").alias("common"), F.first("total").alias("total"))
+                   .where("10 * common >= total").select("page", "leader"), "page-pairs")
+    compared = pairs.select("page").union(pairs.select("leader")).distinct()
+    sets = pages.select("page", "text").join(compared, "page", "left_semi").dropDuplicates(["page"]).select(
+        "page", bind(plain_words(F.col("text")), lambda words: F.when(F.size(words) < size, F.array(F.xxhash64(words)))
+                     .otherwise(F.array_distinct(gram_hashes(words, size)))).alias("grams"))
+    both = (pairs.join(sets, "page").withColumnRenamed("grams", "own")
+            .join(sets.withColumnRenamed("page", "leader"), "leader")
+            .select("page", "leader", (F.size("own") + F.size("grams")).alias("sizes"), F.size(F.array_intersect("own", "grams")).alias("common")))
+    links = stored(both.where(100 * F.col("common") >= per_cent * (F.col("sizes") - F.col("common"))).select(
+        F.col("page").alias("a"), F.col("leader").alias("b")), "page-links")
+    return connected_components(links).withColumnsRenamed({"node": "page", "component": "group"})
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 10) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 10, per_cent: int = 80) -> DataFrame:
     """Remove from ``text`` every line found on more than ``ratio`` of its site's pages.
 
     Pages are grouped by the column ``site`` (null is a site of its own); a line counts once
-    a page, without spaces around it, and goes only if at least ``least_pages`` pages hold
-    it, so that small sites keep their text. Blank lines stay.
+    a page, without spaces around it, and goes only if at least ``least_pages`` pages (never
+    fewer than two) hold it, so that small sites keep their text. Blank lines stay.
+
+    Copies of a page don't make its text boilerplate: pages of a site with equal texts count as
+    one, and so do those that share lines and ``per_cent`` % of their five-word shingles.
 
     Returns the rows and columns of ``docs`` with the remaining lines in ``text``, and
     ``line_counts``, a struct of ``n_lines`` and ``n_dropped`` (not blank); an input column of
-    that name is replaced. A null text stays null; repeated rows are pages of their own.
+    that name is replaced. A null text stays null.
     """
-    lines = F.split("text", "\n")
     places = docs.select(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"), F.col("text"))
-    pages = places.groupBy("site").agg(F.count("*").alias("pages"))
-    shared = (places.select("site", F.explode(F.array_distinct(_line_keys(lines))).alias("line"))
-              .groupBy("site", "line").count().where(F.col("count") >= least_pages))
+    pages = places.withColumn("page", F.xxhash64("site", F.coalesce("text", F.lit(""))))
+    trimmed = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line != ""))
+    lines = pages.select("site", "page", F.length("text").alias("total"), F.explode(F.transform(
+        trimmed, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("length")))).alias("at")).select(
+            "site", "page", "total", "at.line", "at.length")
+    shared = stored(lines.groupBy("site", "line").agg(F.min("page").alias("leader"), F.max("page").alias("last"))
+                    .where("leader <> last").drop("last"), "shared-lines")
+    held = stored(lines.join(shared, ["site", "line"]).distinct(), "shared-line-pages")
+    same = stored(_same_pages(pages, held, per_cent), "same-pages")
+    group = F.coalesce("group", "page")
+    totals = pages.select("site", "page").distinct().join(same, "page", "left").groupBy("site").agg(F.count_distinct(group).alias("pages"))
+    counts = held.join(same, "page", "left").groupBy("site", "line").agg(F.count_distinct(group).alias("count")).where(
+        F.col("count") >= max(2, least_pages))
     # A site has at most (lines a page) / ratio such lines, however many pages it has.
-    dropped = (shared.join(pages, "site").where(F.col("count") > ratio * F.col("pages"))
+    dropped = (counts.join(totals, "site").where(F.col("count") > ratio * F.col("pages"))
                .groupBy("site").agg(F.collect_list("line").alias("dropped")))
     # Once written, its size is known: if Spark can broadcast it, the pages stay where they are.
     dropped = stored(dropped, "site-lines")

@@ -178,6 +178,16 @@ def test_site_lines(spark, empty):
     assert boilerplate.drop_site_lines(empty, site="n_words").count() == 0
 
 
+def test_copies_of_a_page_keep_their_lines(spark, texts):
+    words = texts[7][1].split(" ")
+    page = lambda i: "\n".join(" ".join(words[i * 120 + k * 30 :][:30]) for k in range(4))
+    near = [page(0).replace(words[k], f"{words[k]}{k}", 1) for k in (5, 40, 70, 100)]
+    made = [page(0)] * 12 + near * 3 + [f"menu\n{page(i)}" for i in range(1, 41)]
+    pages = spark.createDataFrame([(i, text, "site", 1) for i, text in enumerate(made)], SCHEMA)
+    got = {r.doc_id: r.text for r in boilerplate.drop_site_lines(pages, site="n_words").collect()}
+    assert got == {i: text.removeprefix("menu\n") for i, text in enumerate(made)}
+
+
 def test_pieces_match_the_library(docs, texts, empty):
     import sentencepiece
 
