@@ -44,12 +44,12 @@ def _same_pages(pages: DataFrame, held: DataFrame, per_cent: int, size: int = 5)
     return connected_components(links).withColumnsRenamed({"node": "page", "component": "group"})
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 10, per_cent: int = 80) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 2, per_cent: int = 80) -> DataFrame:
     """Remove from ``text`` every line found on more than ``ratio`` of its site's pages.
 
     Pages are grouped by the column ``site`` (null is a site of its own); a line counts once
     a page, without spaces around it, and goes only if at least ``least_pages`` pages (never
-    fewer than two) hold it, so that small sites keep their text. Blank lines stay.
+    fewer than two) hold it, so that a line of a single page stays. Blank lines stay.
 
     Copies of a page don't make its text boilerplate: pages of a site with equal texts count as
     one, and so do those that share lines and ``per_cent`` % of their five-word shingles.

@@ -178,6 +178,12 @@ def test_site_lines(spark, empty):
     assert boilerplate.drop_site_lines(empty, site="n_words").count() == 0
 
 
+def test_small_sites_lose_their_menu(spark):
+    pages = [(i, f"menu\nbody {i}", "small", 1) for i in range(4)] + [(9, "menu\nbody", "single", 1)]
+    got = rows(boilerplate.drop_site_lines(spark.createDataFrame(pages, SCHEMA), site="n_words").select("doc_id", "text"))
+    assert got == [*((i, f"body {i}") for i in range(4)), (9, "menu\nbody")]
+
+
 def test_copies_of_a_page_keep_their_lines(spark, texts):
     words = texts[7][1].split(" ")
     page = lambda i: "\n".join(" ".join(words[i * 120 + k * 30 :][:30]) for k in range(4))
