@@ -28,11 +28,11 @@ def _same_pages(pages: DataFrame, held: DataFrame, per_cent: int, size: int = 5)
     """``page`` and ``group`` of pages with a near copy on their site; all others are left out.
 
     Each line leads from the pages that hold it to the least of them. A page is compared with
-    those that lines of a tenth of its text lead to: ten at most, however common a line is.
+    those that a tenth of its lines lead to: ten at most, however common a line is.
     """
-    pairs = stored(held.where("page <> leader").groupBy("page", "leader").agg(F.sum("length").alias("common"), F.first("total").alias("total"))
-                   .where("10 * common >= total").select("page", "leader"), "page-pairs")
-    compared = pairs.select("page").union(pairs.select("leader")).distinct()
+    pairs = stored(held.where("page <> leader").groupBy("page", "leader").agg(F.count("*").alias("common"), F.first("n_lines").alias("n_lines"))
+                   .where("10 * common >= n_lines").select("page", "leader"), "page-pairs")
+    compared = stored(pairs.select("page").union(pairs.select("leader")).distinct(), "compared-pages")
     sets = pages.select("page", "text").join(compared, "page", "left_semi").dropDuplicates(["page"]).select(
         "page", bind(plain_words(F.col("text")), lambda words: F.when(F.size(words) < size, F.array(F.xxhash64(words)))
                      .otherwise(F.array_distinct(gram_hashes(words, size)))).alias("grams"))
@@ -58,12 +58,11 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
     ``line_counts``, a struct of ``n_lines`` and ``n_dropped`` (not blank); an input column of
     that name is replaced. A null text stays null.
     """
-    places = docs.select(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"), F.col("text"))
-    pages = places.withColumn("page", F.xxhash64("site", F.coalesce("text", F.lit(""))))
-    trimmed = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line != ""))
-    lines = pages.select("site", "page", F.length("text").alias("total"), F.explode(F.transform(
-        trimmed, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("length")))).alias("at")).select(
-            "site", "page", "total", "at.line", "at.length")
+    site_key = F.xxhash64(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")))
+    pages = docs.select(site_key.alias("site"), F.col("text")).withColumn("page", F.xxhash64("site", F.coalesce("text", F.lit(""))))
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))))
+    lines = stored(pages.select("site", "page", F.array_remove(keys, F.xxhash64(F.lit(""))).alias("keys")).select(
+        "site", "page", F.size("keys").alias("n_lines"), F.explode("keys").alias("line")), "page-lines")
     shared = stored(lines.groupBy("site", "line").agg(F.min("page").alias("leader"), F.max("page").alias("last"))
                     .where("leader <> last").drop("last"), "shared-lines")
     held = stored(lines.join(shared, ["site", "line"]).distinct(), "shared-line-pages")
@@ -80,7 +79,7 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
 
     own = [c for c in docs.columns if c != "line_counts"]
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
-                         F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site")).join(dropped, "site", "left")
+                         site_key.alias("site")).join(dropped, "site", "left")
     blank = lambda line: F.trim(line) == ""
     goes = lambda line: ~blank(line) & F.array_contains(F.col("dropped"), F.xxhash64(F.trim(line)))
     text = F.split(F.col("row").getField("text"), "\n")
