@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sparkwright.llm.native_text import bind, gram_hashes, plain_words
 
 GRAM = 2
+#: Notices of fewer word pairs differ from their relatives in a single word, so all their pairs must be found.
+SHORT = 10
 
 #: Phrases that name a licence; they count only where all their words stand in a row.
 PHRASES = (
@@ -38,14 +40,15 @@ NOTICES = (
 )
 
 
-def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, slack: int = 3, share: float = 0.9) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, slack: int = 3, share: float = 2 / 3) -> DataFrame:
     """Find licence phrases and notices in every whole text.
 
     Every word pair of every document is joined with the places of that pair in the
     templates. A hit votes for a diagonal, the document place where the template would
     start; votes of a notice on diagonals up to ``slack`` apart are merged, which bridges
     added and missing words. A phrase counts where all its pairs vote for one diagonal, a
-    notice where at least ``share`` of its pairs do.
+    notice where at least ``share`` of its pairs (all of a short one) stand close together:
+    each pair counts once, within the length of the notice and the words that may be added.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (their smallest and largest start, counted from 0, else null),
@@ -70,17 +73,17 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, slack: int
     # The templates are constants of this module or an argument: a few hundred rows.
     hits = pairs.join(F.broadcast(places), "gram")
     key = ["doc_id", "version", "n_words", "template", "label", "exact", "n_grams"]
-    votes = (hits.groupBy(*key, (F.col("place") - 1 - F.col("at")).alias("diagonal"))
-             .agg(F.size(F.collect_set("at")).alias("votes")))
-
     line = Window.partitionBy("doc_id", "version", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(line)
-    bands = (votes.withColumn("begins", F.when(F.col("exact") | gap.isNull() | (gap > slack), 1).otherwise(0))
+    # Places are measured in thousandths of the template; every missing pair makes room for ``slack`` added words.
+    span = Window.partitionBy("doc_id", "version", "template", "band").orderBy("length").rangeBetween(0, round(1000 * (1 + (1 - share) * slack)))
+    bands = (hits.select(*key, "at", (F.col("place") - 1 - F.col("at")).alias("diagonal"), F.floor(1000 * F.col("place") / F.col("n_grams")).alias("length"))
+             .withColumn("begins", F.when(gap.isNull() | (gap > F.when(F.col("exact"), 0).otherwise(slack)), 1).otherwise(0))
              .withColumn("band", F.sum("begins").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy(*key, "band").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-             .withColumn("found", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams"))))
+             .withColumn("found", F.size(F.collect_set("at").over(span)) / F.col("n_grams"))
+             .withColumnRenamed("diagonal", "start"))
     base = F.col("exact") & (F.col("found") == 1)
-    any_label = F.when(base | (~F.col("exact") & (F.col("found") >= share)), F.col("label"))
+    any_label = F.when(base | (~F.col("exact") & (F.col("found") >= F.when(F.col("n_grams") < SHORT, 1.0).otherwise(share))), F.col("label"))
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
     return bands.groupBy("doc_id", "version", "n_words").agg(
         F.count(F.when(base, 1)).alias("n_base"),

@@ -139,6 +139,12 @@ def test_licenses(spark, docs, texts, empty):
     notice = spark.createDataFrame([(1, "Redistribution and use in source or binary forms, with or without modification, are "
                                         "permitted provided that all the following conditions are met", "", 1)], SCHEMA)
     assert licenses.scan_licenses(notice, share=0.7).first().labels == "bsd"
+    assert licenses.scan_licenses(notice).first().labels == "bsd"
+    changed = ["1.0 " * 8, "4.0 " * 5, "Licensed under CC BY-NC-SA 4.0",
+               "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+               "This Source Code Form is subject to the conditions of the Mozilla Public License"]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, text, "", 1) for i, text in enumerate(changed)], SCHEMA))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == ["", "", "cc-by-nc-sa", "isc", "mpl"]
     assert licenses.scan_licenses(empty).count() == 0
 
 
