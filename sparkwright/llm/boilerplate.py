@@ -24,14 +24,22 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
+def _line_key(line: Column) -> Column:
+    """A 64-bit key of a line without spaces around it; its last 12 bits hold the length, 4095 at most."""
+    return F.xxhash64(F.trim(line)).bitwiseAND(F.lit(-4096)).bitwiseOR(F.least(F.length(F.trim(line)), F.lit(4095)).cast("long"))
+
+
 def _same_pages(pages: DataFrame, held: DataFrame, per_cent: int, size: int = 5) -> DataFrame:
     """``page`` and ``group`` of pages with a near copy on their site; all others are left out.
 
     Each line leads from the pages that hold it to the least of them. A page is compared with
-    those that a tenth of its lines lead to: ten at most, however common a line is.
+    those that lines of a tenth of its text lead to, ten at most however common a line is, if
+    neither text is over one and a half times as long as the other.
     """
-    pairs = stored(held.where("page <> leader").groupBy("page", "leader").agg(F.count("*").alias("common"), F.first("n_lines").alias("n_lines"))
-                   .where("10 * common >= n_lines").select("page", "leader"), "page-pairs")
+    lengths = held.select(F.col("page").alias("leader"), F.col("length").alias("other")).distinct()
+    pairs = stored(held.where("page <> leader").groupBy("page", "leader", "length").agg(F.sum(F.expr("line & 4095")).alias("common"))
+                   .where("10 * common >= length").join(lengths, "leader")
+                   .where("2 * greatest(length, other) <= 3 * least(length, other)").select("page", "leader"), "page-pairs")
     compared = stored(pairs.select("page").union(pairs.select("leader")).distinct(), "compared-pages")
     sets = pages.select("page", "text").join(compared, "page", "left_semi").dropDuplicates(["page"]).select(
         "page", bind(plain_words(F.col("text")), lambda words: F.when(F.size(words) < size, F.array(F.xxhash64(words)))
@@ -60,9 +68,9 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
     """
     site_key = F.xxhash64(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")))
     pages = docs.select(site_key.alias("site"), F.col("text")).withColumn("page", F.xxhash64("site", F.coalesce("text", F.lit(""))))
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))))
-    lines = stored(pages.select("site", "page", F.array_remove(keys, F.xxhash64(F.lit(""))).alias("keys")).select(
-        "site", "page", F.size("keys").alias("n_lines"), F.explode("keys").alias("line")), "page-lines")
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    lines = stored(pages.select("site", "page", F.array_remove(keys, _line_key(F.lit(""))).alias("keys"), "text").select(
+        "site", "page", F.length("text").alias("length"), F.explode("keys").alias("line")), "page-lines")
     shared = stored(lines.groupBy("site", "line").agg(F.min("page").alias("leader"), F.max("page").alias("last"))
                     .where("leader <> last").drop("last"), "shared-lines")
     held = stored(lines.join(shared, ["site", "line"]).distinct(), "shared-line-pages")
@@ -81,7 +89,7 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
                          site_key.alias("site")).join(dropped, "site", "left")
     blank = lambda line: F.trim(line) == ""
-    goes = lambda line: ~blank(line) & F.array_contains(F.col("dropped"), F.xxhash64(F.trim(line)))
+    goes = lambda line: ~blank(line) & F.array_contains(F.col("dropped"), _line_key(line))
     text = F.split(F.col("row").getField("text"), "\n")
     kept = F.when(F.col("dropped").isNull(), text).otherwise(F.filter(text, lambda line: ~goes(line)))
     counted = joined.select("row", F.array_join(kept, "\n").alias("kept"),
