@@ -56,12 +56,13 @@ def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
     return order
 
 
-def compare_suffixes(rows: DataFrame) -> DataFrame:
+def compare_suffixes(rows: DataFrame, places_once: bool = False) -> DataFrame:
     """Tell which rows share leading tokens with another row.
 
     Takes the columns of ``SUFFIXES`` and returns those rows that share ``k0``, with three more
     columns: ``same`` (another row has the same ``k0`` and ``k1``), ``first`` (of those, it comes first by
-    ``doc_id`` and ``start``) and ``mixed`` (rows of its ``k0`` differ in ``k1``).
+    ``doc_id`` and ``start``) and ``mixed`` (rows of its ``k0`` differ in ``k1``). With ``places_once``,
+    rows that repeat the place of the first one are first too.
     """
     def run(batches):
         table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
@@ -75,6 +76,11 @@ def compare_suffixes(rows: DataFrame) -> DataFrame:
         no = np.zeros(1, dtype=bool)
         shared = np.concatenate([no, next0]) | np.concatenate([next0, no])
         same = np.concatenate([no, next1]) | np.concatenate([next1, no])
+        first = np.concatenate([~no, ~next1])
+        if places_once:
+            begin = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+            doc_id, start = get["doc_id"][order], get["start"][order]
+            first |= (doc_id == doc_id[begin]) & (start == start[begin])
         group = np.append(0, np.cumsum(~next0))
         mixed = (np.bincount(group[1:], weights=next0 & ~next1, minlength=group[-1] + 1) > 0)[group]
         edge = (_FIRST0 * (k0 == k0[0]) + _LAST0 * (k0 == k0[-1]) + _FIRST1 * ((k0 == k0[0]) & (k1 == k1[0]))
@@ -83,7 +89,7 @@ def compare_suffixes(rows: DataFrame) -> DataFrame:
         border[[0, -1]] = True
         keep = np.flatnonzero(shared | (edge > 0))
         out = table.take(pa.array(order[keep]))
-        for name, value in (("shared", shared), ("same", same), ("first", np.concatenate([~no, ~next1])), ("mixed", mixed),
+        for name, value in (("shared", shared), ("same", same), ("first", first), ("mixed", mixed),
                             ("border", border), ("edge", edge.astype(np.int32)),
                             ("bucket", np.full(len(k0), TaskContext.get().partitionId(), dtype=np.int32))):
             out = out.append_column(name, pa.array(value[keep]))

@@ -43,9 +43,9 @@ def earlier_spans(docs: DataFrame, window: int = 20, seed: int = 4) -> DataFrame
             key = prints.of(at, at + window)
             yield _batch(key, key, rows.column("doc_id").take(pa.array(row)), at - before[row], np.ones(len(at)), np.zeros(len(at)))
 
-    found = compare_suffixes(stored(docs.select("doc_id", "text").mapInArrow(groups, SUFFIXES), "groups"))
-    open_places = found.where("first and mixed")
-    closer = compare_suffixes(stored(with_spans(docs, open_places).where("size(spans) > 0").mapInArrow(single, SUFFIXES), "windows"))
+    found = compare_suffixes(stored(docs.select("doc_id", "text").mapInArrow(groups, SUFFIXES), "groups"), places_once=True)
+    open_places = found.where("first and mixed").select("doc_id", "start", "windows").distinct()
+    closer = compare_suffixes(stored(with_spans(docs, open_places).where("size(spans) > 0").mapInArrow(single, SUFFIXES), "windows"), places_once=True)
     return found.union(closer).where("same and not first").select("doc_id", "start", "windows")
 
 
@@ -56,7 +56,8 @@ def remove_earlier_words(docs: DataFrame, window: int = 20, digests: bool = Fals
     without white space, compared as they are, and windows are judged on the input. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and the remaining words joined by one space as
     ``kept`` or, with ``digests``, their ``kept_sha256``. A null text has no words. Of rows that
-    repeat a ``doc_id``, each gets the spans found in any of them. Other columns are left out.
+    repeat a ``doc_id``, each gets the spans found in any of them, but their equal places count
+    as one, so a repeated row keeps its text. Other columns are left out.
     """
     def run(batches):
         for rows, data, starts in text_chunks(batches):

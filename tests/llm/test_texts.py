@@ -90,6 +90,12 @@ def test_repeated_words(docs, texts, empty):
     assert repeated_words.remove_earlier_words(empty).count() == 0
 
 
+def test_repeated_rows_keep_their_words(spark, texts):
+    text = " ".join(texts[7][1].split(" ")[:50])
+    repeated = spark.createDataFrame([(1, text, "", 1), (1, text, "", 1), (2, text + " end", "", 1)], SCHEMA)
+    assert rows(repeated_words.remove_earlier_words(repeated)) == [(1, 50, 0, text), (1, 50, 0, text), (2, 51, 50, "end")]
+
+
 def test_near_duplicates(docs, texts, empty):
     sets = {}
     for doc, text in texts:
