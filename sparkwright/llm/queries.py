@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files
+from sparkwright.llm import (
+    boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files, web_archives,
+)
 from sparkwright.llm.components import stored
 from sparkwright.session import fresh_path
 from sparkwright.sources.tables import read_table
@@ -77,3 +79,14 @@ def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_word_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove sequences of 20 words that occurred earlier from all documents."""
     return repeated_words.remove_earlier_words(read_table(spark, sf_dir, "documents"), digests=True)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all web pages as WARC records in ZIP packages and report each page from the packages."""
+    packages = web_archives.write_packages(read_table(spark, sf_dir, "pages"), fresh_path(spark, "web-archives"))
+    page = lambda record: F.regexp_extract(record, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    payload = F.col("payload")
+    return web_archives.read_packages(packages).select(
+        page(F.col("record_id")).alias("page_id"), F.coalesce(F.octet_length(payload).cast("long"), "full_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2(payload, 256), "payload_digest").alias("payload_digest"), "record_type",
+        page(F.col("refers_to")).alias("refers_to"), "url", "error")
