@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import (
-    boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files, web_archives,
+    boilerplate, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, source_divergence,
+    token_files, web_archives,
 )
 from sparkwright.llm.components import stored
 from sparkwright.session import fresh_path
@@ -90,3 +91,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         page(F.col("record_id")).alias("page_id"), F.coalesce(F.octet_length(payload).cast("long"), "full_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2(payload, 256), "payload_digest").alias("payload_digest"), "record_type",
         page(F.col("refers_to")).alias("refers_to"), "url", "error")
+
+
+def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the word use of all sources of each language over all documents."""
+    return source_divergence.audit_sources(read_table(spark, sf_dir, "documents"))

@@ -309,4 +309,6 @@ def read_packages(packages: DataFrame, range_bytes: int = 16 << 20, batch_bytes:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                           [field.split()[0] for field in RECORDS.split(", ")])
 
-    return record_ranges(packages, range_bytes).repartition("path", "start").mapInArrow(run, RECORDS)
+    # Ranges are small rows that stand for much work, so their number of tasks is fixed, not taken from their size.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return record_ranges(packages, range_bytes).repartition(tasks).mapInArrow(run, RECORDS)
