@@ -5,145 +5,201 @@ all over a corpus, so each distinct one is split into terms only once, and its t
 back to the counts. A term's documents can't simply be added up over chunks, since ``word`` and
 ``word,`` may stand in one document: the counts give a least and a greatest number of documents,
 and only for terms between which the limit falls are single documents looked at.
+
+Counts travel as arrays, one row for each task and bucket of keys, and tasks add them up as arrays.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.components import stored
-from sparkwright.llm.symbols import BYTE_VALUES, Fingerprints, mix, text_chunks, words_of
+from sparkwright.llm.symbols import BYTE_VALUES, LOWER, Fingerprints, mix, ranges, text_chunks, words_of
 
-#: Everything in ASCII but letters; what lies beyond ASCII belongs to terms.
-_BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FILTER_BITS = 1 << 26  # 8 MB, whatever the corpus holds
 _UNITS = 1_000_000_000  # shares are whole billionths
+_BETWEEN = np.zeros(256, dtype=bool)  # everything in ASCII but letters; what lies beyond ASCII belongs to terms
+_BETWEEN[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
+Table = dict[str, np.ndarray]  # columns of equal length; "text" holds the texts end to end, "length" their bytes
 
-def _equal(*parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings rows with equal ``parts`` together, and where each run of them starts."""
-    key = parts[0].astype(np.uint64)
-    for part in parts[1:]:
-        key = mix(key + part.astype(np.uint64))
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings rows with equal ``keys`` together, and where each run of them starts."""
+    key = keys[0].astype(np.uint64)
+    for other in keys[1:]:
+        key = mix(key + other.astype(np.uint64))
     order = np.argsort(key)
     key = key[order]
-    return order, np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
+    return order, np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
 
 
-def _document_chunks(batches):
-    """Distinct chunks of each document in a piece of the input: rows, bytes, document, fingerprint, start, end, count."""
-    for rows, data, starts in text_chunks(batches):
-        first, end, before = words_of(data, starts)
-        prints = Fingerprints(BYTE_VALUES[data]).of(first, end)
-        doc = np.repeat(np.arange(len(starts) - 1), np.diff(before))
-        order, runs = _equal(prints, doc)
-        one = order[runs]
-        yield rows, data, doc[one], prints[one], first[one], end[one], np.diff(np.append(runs, len(order)))
+def _cut(text: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Bytes of the given ranges end to end."""
+    return text[ranges(first, length)]
 
 
-def _gathered(data: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Bytes of the given ranges end to end."""
-    return data[np.arange(int(lengths.sum())) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)]
+def _rows(table: Table, chosen: np.ndarray) -> Table:
+    out = {name: column[chosen] for name, column in table.items() if name != "text"}
+    ends = np.cumsum(table["length"])[chosen]
+    return out | {"text": _cut(table["text"], ends - out["length"], out["length"])}
 
 
-def count_chunks(docs: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """Documents (``docs``) and occurrences (``n``) of each ``chunk`` per ``site`` and ``part`` of the documents.
+def _summed(table: Table, by: tuple[str, str], **how: np.ufunc) -> Table:
+    """One row for each pair of keys ``by``, with the columns ``how`` added up as named."""
+    order, runs = _runs(*[table[name] for name in by])
+    if not len(runs):
+        return table
+    return _rows(table, order[runs]) | {name: add.reduceat(table[name][order], runs) for name, add in how.items()}
 
-    ``docs`` has ``site`` (a long) and ``text``. A part is what a task adds up until it holds ``most_rows``
-    counts; every document is in one part. ``print`` is the chunk's fingerprint.
-    """
 
-    def run(batches):
-        part, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for rows, data, doc, prints, first, end, count in _document_chunks(batches):
-            site = rows.column("site").to_numpy()[doc]
-            order, runs = _equal(prints, site)
-            if not len(runs):
-                continue
-            one = order[runs]
-            lengths = end[one] - first[one]
-            held.append((prints[one], site[one], np.diff(np.append(runs, len(order))), np.add.reduceat(count[order], runs),
-                         lengths, _gathered(data, first[one], lengths)))
-            size += len(one)
-            if size >= most_rows:
-                yield from flush(held, part)
-                part, held, size = part + 1, [], 0
-        if held:
-            yield from flush(held, part)
+def _joined(tables: list[Table]) -> Table:
+    return {name: np.concatenate([table[name] for table in tables]) for name in tables[0]}
+
+
+def _dealt(table: Table, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each bucket of ``print`` as one row of arrays."""
+    bucket = (table["print"] % np.uint64(buckets)).astype(np.int64)
+    table = _rows(table, order := np.argsort(bucket, kind="stable"))
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    at = np.append(0, np.cumsum(table["length"]))[bounds]
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        some = {name: column[at[i] : at[i + 1]] if name == "text" else column[bounds[i] : bounds[i + 1]] for name, column in table.items()}
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array([i], pa.int32())} | {name: [column.tobytes()] for name, column in some.items()})
+
+
+def _schema(columns: list[str]) -> str:
+    return ", ".join(["bucket int", *[f"{name} binary" for name in columns]])
 
-    def flush(held, part):
-        prints, site, docs, n, lengths, text = (np.concatenate(column) for column in zip(*held, strict=True))
-        order, runs = _equal(prints, site)
-        docs, n, ends = np.add.reduceat(docs[order], runs), np.add.reduceat(n[order], runs), np.cumsum(lengths)
-        for at in range(0, len(runs), 50_000):
-            some = slice(at, at + 50_000)
-            one = order[runs[some]]
-            own = _gathered(text, ends[one] - lengths[one], lengths[one])
-            offsets = np.append(0, np.cumsum(lengths[one]))
-            chunks = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(offsets), pa.py_buffer(own)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(one), part)), pa.array(prints[one].view(np.int64)), pa.array(site[one]), chunks,
-                 pa.array(docs[some]), pa.array(n[some])], ["part", "print", "site", "chunk", "docs", "n"])
 
-    return docs.select("site", "text").mapInArrow(run, "part long, print long, site long, chunk string, docs long, n long")
+def _received(batches) -> Table | None:
+    """All rows that :func:`_dealt` sent to this task."""
+    tables = [{name: np.frombuffer(row[name].as_buffer(), dtype=np.uint8 if name == "text" else np.uint64 if name == "print" else np.int64)
+               for name in batch.schema.names if name != "bucket"} for batch in batches for row in _each(batch)]
+    return _joined(tables) if tables else None
 
 
-def _frequent(docs: DataFrame, terms: DataFrame, unsure: DataFrame, least_documents: int) -> DataFrame:
-    """Those of the ``unsure`` terms (``lang``, ``term``) that stand in ``least_documents`` documents or more.
+def _each(batch: pa.RecordBatch) -> Iterator[dict]:
+    for i in range(batch.num_rows):
+        yield {name: batch.column(name)[i] for name in batch.schema.names}
 
-    Tasks leave out most chunks without such a term by a bit table of fixed size; the join decides.
+
+def _in_documents(batches, gap: np.ndarray | None = None):
+    """Distinct words of every document: its row, fingerprint, place and count, for each piece of the input.
+
+    Words are white-space chunks as they are, or what ``gap`` leaves of the text in lower case.
+    """
+    for rows, data, starts in text_chunks(batches):
+        first, end, before = words_of(data, starts) if gap is None else words_of(data, starts, gap)
+        prints = Fingerprints(BYTE_VALUES[data if gap is None else LOWER[data]]).of(first, end)
+        doc = np.repeat(np.arange(len(starts) - 1), np.diff(before))
+        order, runs = _runs(prints, doc)
+        one = order[runs]
+        yield rows, data, doc[one], prints[one], first[one], end[one] - first[one], np.diff(np.append(runs, len(order)))
+
+
+def count_terms(docs: DataFrame, least_documents: int, buckets: int, most_rows: int = 1_500_000) -> DataFrame:
+    """Occurrences ``n`` of each ``term`` per ``site``, for terms that may stand in ``least_documents`` documents of their ``tongue``.
+
+    ``docs`` has ``tongue`` and ``site`` (longs; each site has one tongue) and ``text``. ``print`` is the term's
+    fingerprint; ``least`` and ``most`` are bounds of the number of documents of the tongue that hold it.
+    A task holds ``most_rows`` counts, or a bucket of all counts.
+    """
+
+    def count(batches):
+        held = []
+        for rows, data, doc, prints, first, length, n in _in_documents(batches):
+            tongue, site = (rows.column(name).to_numpy()[doc] for name in ("tongue", "site"))
+            held.append(_summed({"print": prints, "tongue": tongue, "site": site, "docs": np.ones(len(doc), dtype=np.int64), "n": n,
+                                 "length": length, "text": _cut(data, first, length)}, ("print", "site"), docs=np.add, n=np.add))
+            if sum(len(table["n"]) for table in held) > most_rows:
+                held = [_summed(_joined(held), ("print", "site"), docs=np.add, n=np.add)]
+                if len(held[0]["n"]) > most_rows // 2:
+                    yield from _dealt(held.pop(), buckets)
+        if held:
+            yield from _dealt(_summed(_joined(held), ("print", "site"), docs=np.add, n=np.add), buckets)
+
+    def split(batches):
+        chunks = _received(batches)
+        if chunks is None:
+            return
+        chunks = _summed(chunks, ("print", "site"), docs=np.add, n=np.add)
+        order, runs = _runs(chunks["print"])
+        own = np.empty(len(order), dtype=np.int64)  # the distinct chunk of each count
+        own[order] = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(order))))
+        distinct = _rows(chunks, order[runs])
+        text = LOWER[distinct["text"]]
+        first, end, before = words_of(text, np.append(0, np.cumsum(distinct["length"])), _BETWEEN)
+        prints = Fingerprints(BYTE_VALUES[text]).of(first, end)
+        n_terms = np.diff(before)[own]
+        row, term = np.repeat(np.arange(len(own)), n_terms), ranges(before[own], n_terms)
+        length = (end - first)[term]
+        terms = {name: chunks[name][row] for name in ("tongue", "site", "n")} | {
+            "print": prints[term], "least": chunks["docs"][row], "most": chunks["docs"][row], "length": length, "text": _cut(text, first[term], length)}
+        yield from _dealt(_summed(terms, ("print", "site"), n=np.add, least=np.maximum, most=np.add), buckets)
+
+    def add_up(batches):
+        terms = _received(batches)
+        if terms is None:
+            return
+        terms = _summed(terms, ("print", "site"), n=np.add, least=np.maximum, most=np.add)
+        order, runs = _runs(terms["print"], terms["tongue"])
+        sizes = np.diff(np.append(runs, len(order)))
+        for name in ("least", "most"):  # sites share no documents
+            whole = np.empty(len(order), dtype=np.int64)
+            whole[order] = np.repeat(np.add.reduceat(terms[name][order], runs), sizes) if len(runs) else 0
+            terms[name] = whole
+        likely = _rows(terms, np.flatnonzero(terms["most"] >= least_documents))
+        text, ends = likely.pop("text").tobytes(), np.cumsum(likely["length"]).tolist()
+        words = [text[end - length : end].decode() for end, length in zip(ends, likely.pop("length").tolist(), strict=True)]
+        likely["print"] = likely["print"].view(np.int64)
+        yield pa.RecordBatch.from_pydict({"term": pa.array(words, pa.string())} | {name: likely[name] for name in names})
+
+    names = ["print", "tongue", "site", "n", "least", "most"]
+    return (docs.select("tongue", "site", "text").mapInArrow(count, _schema(["print", "tongue", "site", "docs", "n", "length", "text"]))
+            .repartitionById(buckets, "bucket").mapInArrow(split, _schema(["tongue", "site", "n", "print", "least", "most", "length", "text"]))
+            .repartitionById(buckets, "bucket").mapInArrow(add_up, "term string, " + ", ".join(f"{name} long" for name in names)))
+
+
+def _frequent(docs: DataFrame, unsure: DataFrame, least_documents: int) -> DataFrame:
+    """Those of the ``unsure`` terms (``tongue``, ``print``) that stand in ``least_documents`` documents or more.
+
+    Tasks leave out most other terms by a bit table of fixed size; the join leaves out the rest.
     """
-    spark = docs.sparkSession
-    wanted = stored(terms.join(unsure, "term").select("lang", "print", "term").distinct(), "unsure-chunks")
     place = F.pmod("print", F.lit(_FILTER_BITS)) + 1
-    filled = wanted.groupBy((F.bitmap_bucket_number(place) - 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    filled = unsure.groupBy((F.bitmap_bucket_number(place) - 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
     bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
     for bucket, part in filled.collect():  # 4096 bytes each
         bits[bucket * 4096 : (bucket + 1) * 4096] = np.frombuffer(part, dtype=np.uint8)
-    table = spark.sparkContext.broadcast(bits)
+    table = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches):
-        number, bits = TaskContext.get().partitionId() << 32, table.value
-        for rows, _, doc, prints, *_ in _document_chunks(batches):
+        bits = table.value
+        for rows, _, doc, prints, *_ in _in_documents(batches, _BETWEEN):
             at = prints & np.uint64(_FILTER_BITS - 1)
             hit = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            yield pa.RecordBatch.from_arrays([pa.array(prints[hit].view(np.int64)), rows.column("lang").take(pa.array(doc[hit])),
-                                              pa.array(number + doc[hit])], ["print", "lang", "doc"])
-            number += len(rows)
-
-    found = docs.select("lang", "text").mapInArrow(run, "print long, lang string, doc long")
-    documents = found.join(wanted, ["lang", "print"]).select("lang", "term", "doc").distinct()
-    return documents.groupBy("lang", "term").count().where(F.col("count") >= least_documents).select("lang", "term")
+            yield pa.RecordBatch.from_pydict({"tongue": rows.column("tongue").to_numpy()[doc[hit]], "print": prints[hit].view(np.int64)})
 
+    found = docs.select("tongue", "text").mapInArrow(run, "tongue long, print long").groupBy("tongue", "print").count()
+    return found.where(F.col("count") >= least_documents).join(unsure, ["tongue", "print"], "left_semi")
 
-def kept_terms(docs: DataFrame, least_documents: int) -> DataFrame:
-    """Occurrences ``n`` per ``site`` of every ``term`` that ``least_documents`` documents of its ``lang`` hold.
 
-    ``docs`` has ``lang``, ``site`` (a long, each of one language) and ``text``, none of them null.
-    """
-    counts = stored(count_chunks(docs), "chunk-counts")
-    words = F.split(F.translate("chunk", _UPPER, _LOWER), _BETWEEN)
-    terms = stored(counts.select("print", "chunk").repartition("print").distinct()
-                   .select("print", F.explode(words).alias("term")).where("term <> ''"), "chunk-terms")
-    sites = docs.select("site", "lang").distinct()
-    joined = counts.select("part", "print", "site", "docs", "n").join(terms, "print").join(sites, "site")
-    # Parts share no documents: in each, a term has at least those of one chunk and at most those of all its chunks.
-    by_part = joined.repartition("lang", "term").groupBy("lang", "term", "site", "part").agg(
-        F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
-    by_site = by_part.groupBy("lang", "term", "site").agg(*[F.sum(c).alias(c) for c in ("n", "least", "most")])
-    whole = Window.partitionBy("lang", "term")
-    bounds = by_site.select("lang", "term", "site", "n", F.sum("least").over(whole).alias("least"), F.sum("most").over(whole).alias("most"))
-    likely = stored(bounds.where(F.col("most") >= least_documents), "likely-terms")
+def kept_terms(docs: DataFrame, least_documents: int, bucket_bytes: int = 64 << 20) -> DataFrame:
+    """Occurrences ``n`` per ``site`` of every ``term`` that ``least_documents`` documents of its ``tongue`` hold."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / bucket_bytes))
+    likely = stored(count_terms(docs, least_documents, buckets), "likely-terms")
     sure = F.col("least") >= least_documents
-    frequent = _frequent(docs, terms, likely.where(~sure).select("lang", "term").distinct(), least_documents)
-    return likely.where(sure).drop("least", "most").union(
-        likely.where(~sure).join(frequent, ["lang", "term"], "left_semi").drop("least", "most"))
+    frequent = _frequent(docs, likely.where(~sure).select("tongue", "print").distinct(), least_documents)
+    columns = ["tongue", "site", "term", "n"]
+    return likely.where(sure).select(*columns).union(likely.where(~sure).join(frequent, ["tongue", "print"], "left_semi").select(*columns))
 
 
 def _share(n: Column, total: Column, n_terms: Column, added: int) -> Column:
@@ -199,15 +255,15 @@ def audit_sources(docs: DataFrame, least_documents: int = 30, top_terms: int = 5
     too. A source without terms is compared as well; other columns are left out, and no rows give none.
     """
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    given = filled.withColumn("site", F.xxhash64("lang", "source"))
+    given = filled.withColumns({"tongue": F.xxhash64("lang"), "site": F.xxhash64("lang", "source")})
     kept = stored(kept_terms(given, least_documents), "kept-terms")
 
-    by_term = kept.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
-    of_lang = by_term.groupBy("lang").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("n_terms"))
-    sites = (given.select("lang", "source", "site").distinct().join(kept.groupBy("site").agg(F.sum("n").alias("total")), "site", "left")
-             .join(of_lang, "lang", "left").fillna(0, ["total", "n_terms"]))
+    by_term = kept.groupBy("tongue", "term").agg(F.sum("n").alias("n_lang"))
+    of_tongue = by_term.groupBy("tongue").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("n_terms"))
+    sites = (given.select("lang", "source", "tongue", "site").distinct().join(kept.groupBy("site").agg(F.sum("n").alias("total")), "site", "left")
+             .join(of_tongue, "tongue", "left").fillna(0, ["total", "n_terms"]))
     sites = stored(sites.withColumn("unused", _share(F.lit(0), F.col("total"), F.col("n_terms"), added)), "sites")
-    cells = stored(kept.drop("lang").join(sites, "site").join(by_term, ["lang", "term"]).select(
+    cells = stored(kept.drop("tongue").join(sites, "site").join(by_term, ["tongue", "term"]).select(
         "lang", "source", "term", _share(F.col("n"), F.col("total"), F.col("n_terms"), added).alias("share"),
         _share(F.col("n_lang"), F.col("total_lang"), F.col("n_terms"), added).alias("usual")), "shares")
 

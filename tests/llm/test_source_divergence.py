@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sparkwright.llm.source_divergence import audit_sources, count_chunks
+from sparkwright.llm.source_divergence import audit_sources, count_terms
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -62,8 +62,8 @@ def test_no_documents(spark):
     assert audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_chunks_are_added_up_across_pieces(spark):
-    docs = spark.createDataFrame([(i % 2, "one, two one,") for i in range(50)], "site long, text string").coalesce(1)
+def test_counts_are_added_up_across_pieces(spark):
+    docs = spark.createDataFrame([(7, i % 2, "one, two one,") for i in range(50)], "tongue long, site long, text string").coalesce(1)
     for most_rows in (1, 1_000_000):
-        found = count_chunks(docs, most_rows).groupBy("chunk").sum("docs", "n").collect()
-        assert sorted(tuple(r) for r in found) == [("one,", 50, 100), ("two", 50, 50)]
+        found = count_terms(docs, 50, 3, most_rows).select("term", "site", "n", "least", "most").collect()
+        assert sorted(tuple(r) for r in found) == [("one", 0, 50, 50, 50), ("one", 1, 50, 50, 50), ("two", 0, 25, 50, 50), ("two", 1, 25, 50, 50)]
