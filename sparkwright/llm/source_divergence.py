@@ -208,7 +208,7 @@ def _share(n: Column, total: Column, n_terms: Column, added: int) -> Column:
     return F.lit(1) + F.call_function("div", whole(n + added) * F.lit(_UNITS).cast("decimal(10,0)"), F.nullif(whole(total + added * n_terms), F.lit(0)))
 
 
-def _distances(cells: DataFrame, sites: DataFrame, most_cells: int = 2_000_000) -> DataFrame:
+def _distances(cells: DataFrame, sites: DataFrame, most_cells: int = 250_000) -> DataFrame:
     """Sum over all terms of the difference in share, for every ordered pair of a language's sources.
 
     ``cells`` has the ``share`` of each ``term`` that a ``source`` uses, ``sites`` the share of all others
