@@ -77,9 +77,10 @@ def infer_column_types(df: DataFrame, cols: Sequence[str], tokens: Sequence[str]
 
     ``bigint`` when every present cell is a 64-bit integer literal and none is
     missing; ``double`` when every present cell is a number literal (or all are
-    missing); ``string`` otherwise. One aggregate computes all columns at once.
+    missing); ``string`` otherwise, and if there are no rows. One aggregate computes
+    all columns at once.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
         miss = is_missing(c, tokens)
         aggs += [
@@ -94,7 +95,8 @@ def infer_column_types(df: DataFrame, cols: Sequence[str], tokens: Sequence[str]
         nonint = F.coalesce(F.col(f"{c}__nonint"), F.lit(0))
         nonnum = F.coalesce(F.col(f"{c}__nonnum"), F.lit(0))
         kind = (
-            F.when((nonint == 0) & (miss == 0), F.lit("bigint"))
+            F.when(F.col("_rows") == 0, F.lit("string"))
+            .when((nonint == 0) & (miss == 0), F.lit("bigint"))
             .when(nonnum == 0, F.lit("double"))
             .otherwise(F.lit("string"))
         )

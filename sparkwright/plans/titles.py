@@ -43,7 +43,7 @@ from sparkwright.operators.ordering import dedupe_last_wins, first_rows, with_ro
 from sparkwright.operators.relational import drop_columns
 from sparkwright.schemas import MISSING_TOKENS, TITLE_COLUMNS, TITLE_DROPPED, TITLE_KEPT, TITLE_TARGET, TITLE_TEXT_LIMIT
 from sparkwright.session import fresh_path, work_path
-from sparkwright.sources.csv import read_csv_lossless, read_csv_strings, write_csv_lossless
+from sparkwright.sources.csv import read_csv_lossless, read_csv_named, write_csv_lossless
 from sparkwright.sources.keyed_json import parse_keyed_json, read_keyed_json, write_keyed_json
 from sparkwright.sources.shards import read_whole_files
 from sparkwright.sources.tables import Warehouse, read_table
@@ -258,8 +258,7 @@ def load_title_files(spark: SparkSession, csv: str, json: str, table: str = "tit
     keyed JSON, and ``<table>_files``, records and columns of each source file.
     """
     store = _store(spark)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in TITLE_COLUMNS])
-    listed = read_csv_strings(spark, csv, schema).select(F.col("_metadata.file_path").alias("file"), *TITLE_COLUMNS)
+    listed = read_csv_named(spark, csv, TITLE_COLUMNS).withColumnRenamed("path", "file").fillna("")
     records, quarantine = parse_keyed_json(read_whole_files(spark, json), TITLE_COLUMNS)
     records = records.select(F.col("path").alias("file"), *TITLE_COLUMNS)
     store.replace(quarantine, f"{table}_quarantine")

@@ -348,7 +348,7 @@ def refresh_from_folder(spark: SparkSession, folder: str, database: str = "sw_la
     """
     store = _store(spark, database)
     inside = re.sub("^file:/+", "/", folder.rstrip("/")) + "/"
-    files = read_landing_folder(spark, folder).select("path")
+    files = read_landing_folder(spark, folder).select("path", "length")
     build_star(store, stage_archives(spark, files.where(F.col("path").endswith(".zip") | F.col("path").endswith(".csv")), store))
 
     lines = store.table("archive_lines")
