@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import hot_pair_keys, salted_join
+from sparkwright.operators.joins import join_below, repeated
 from sparkwright.operators.ordering import with_row_index
 from sparkwright.operators.relational import count_by, top_k
 from sparkwright.operators.sketches import approx_quantiles, heavy_hitters
@@ -129,23 +129,18 @@ def most_expensive_products_of(products: DataFrame, lines: DataFrame, k: int = 1
 def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame) -> DataFrame:
     """Every (product, order line, stock move) of one product where moved < ordered.
 
-    Moves are joined to the catalogue first (both small per product); the lines,
-    which concentrate on a few hot products, are then joined with hot products
-    salted so that no single task gets a hot product's whole cross product. A
-    product is hot by the line-move pairs it forms, not by its lines alone.
+    Equal quantities of a product give equal rows, so lines and moves are counted per quantity
+    first. The counts are joined by :func:`~sparkwright.operators.joins.join_below`, which forms
+    only pairs that are in the result, and each pair is then repeated as often as it occurs.
     """
-    p = products.select("id", "product_name")
-    t = moves.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-    pt = t.join(p, t["product_id"] == p["id"]).select(
-        F.col("product_id").alias("t_product_id"), "product_name", F.col("quantity").alias("stock_quantity")
-    )
-    d = lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select(
-        "product_id", F.col("quantity").alias("order_quantity")
-    )
-    hot = hot_pair_keys(d, "product_id", pt, "t_product_id")
-    joined = salted_join(d, pt, "product_id", "t_product_id",
-                         residual=F.col("stock_quantity") < F.col("order_quantity"), hot=hot)
-    return joined.select("product_name", "order_quantity", "stock_quantity")
+    ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    count = F.count(F.lit(1))
+    d = lines.where(ok).groupBy("product_id", F.col("quantity").alias("order_quantity")).agg(count.alias("lines"))
+    t = moves.where(ok).groupBy(F.col("product_id").alias("t_product_id"), F.col("quantity").alias("stock_quantity")).agg(count.alias("moves"))
+    named = t.join(products.select("id", "product_name"), F.col("t_product_id") == F.col("id")).drop("id")
+    pairs = join_below(d, named, "product_id", "t_product_id", "order_quantity", "stock_quantity")
+    rows = pairs.select("product_name", "order_quantity", "stock_quantity", (F.col("lines") * F.col("moves")).alias("pairs"))
+    return repeated(rows, "pairs")
 
 
 def stock_shortfall_summary_of(products: DataFrame, lines: DataFrame, moves: DataFrame) -> DataFrame:

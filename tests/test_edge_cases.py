@@ -1,5 +1,6 @@
 """Hand-built edge cases for the operators and reports."""
 
+import random
 import contextlib
 import io
 from decimal import Decimal
@@ -7,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import hot_keys, hot_pair_keys, right_outer_by_parts, salted_join
+from sparkwright.operators.joins import hot_keys, hot_pair_keys, join_below, repeated, right_outer_by_parts, salted_join
 from sparkwright.operators.ordering import dedupe_last_wins, with_row_index
 from sparkwright.operators.relational import drop_columns, drop_header_rows
 from sparkwright.plans import products as P
@@ -291,3 +292,34 @@ def test_no_key_above_the_limit_stays_whole_when_both_sides_are_large(spark):
     assert {(r["_salts"], r["_small_parts"]) for r in hot.collect()} == {(25, 5)} and hot.count() == 40
     salted = salted_join(big, small, "bk", "sk", hot=hot)
     assert rows_of(salted.collect()) == rows_of(big.join(small, big["bk"] == small["sk"]).collect())
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 1_000_000])
+def test_join_below_equals_plain_join(spark, rows_per_task):
+    draw = random.Random(4)
+    ends = [None, -(2**31), -1, 0, 1, 2**31 - 1]
+    value = lambda: draw.choice([*ends, *range(-9, 9), draw.randint(-(2**31), 2**31 - 1)])
+    side = lambda n, *names: spark.createDataFrame([(draw.choice([1, 1, 1, 2, None]), value(), i) for i in range(n)],
+                                                   ", ".join(f"{name} int" for name in names))
+    left, right = side(150, "a", "x", "i"), side(90, "b", "y", "j")
+    want = left.join(right, (F.col("a") == F.col("b")) & (F.col("y") < F.col("x")))
+    assert want.count() > 1000
+    got = join_below(left, right, "a", "b", "x", "y", rows_per_task=rows_per_task)
+    assert got.columns == want.columns
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_many_lines_and_moves_with_few_shortfalls_form_few_pairs(spark):
+    # thousands of lines and moves of one product, made up so that few moves are below a line
+    lines = spark.range(10_000).select(F.lit(7).cast("long").alias("product_id"), (F.col("id") % 100 + 1).cast("int").alias("quantity"))
+    moves = spark.range(2_000).select(F.lit(7).cast("long").alias("product_id"), (F.col("id") + 1000).cast("int").alias("quantity"))
+    low = spark.createDataFrame([(7, 99), (7, 5000), (None, 1), (7, None)], "product_id long, quantity int")
+    products = spark.createDataFrame([(7, "made-up")], "id long, product_name string")
+    found = P.stock_shortfalls_of(products, lines.union(low.where("quantity = 5000")), moves.where("quantity < 1003").union(low))
+    assert rows_of(found.groupBy("order_quantity", "stock_quantity").count().collect()) == rows_of(
+        [(100, 99, 100), (5000, 99, 1), (5000, 1000, 1), (5000, 1001, 1), (5000, 1002, 1)])
+
+
+def test_repeated_rows_are_split_over_parts(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 3)], "x string, n long")
+    assert rows_of(repeated(df, "n", at_once=3).collect()) == rows_of([("a",)] * 7 + [("c",)] * 3)
