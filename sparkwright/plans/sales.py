@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.numbers import plain_amount
 from sparkwright.plans.warehouse import FACT_SALES_LINE_GRAIN_SQL, fact_sales_line_grain
 from sparkwright.session import work_path
-from sparkwright.sources.tables import Warehouse
+from sparkwright.sources.table_sets import TableSet
 
 # Star schema: the fact's columns by dimension; the rest are its measures.
 STAR_DIMENSIONS = {
@@ -63,26 +63,28 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     return months.select("*", F.when(F.col("month").isNotNull(), F.max("sales").over(year_before)).alias("last_year_sales"))
 
 
-def write_star_schema(lines: DataFrame, store: Warehouse) -> DataFrame:
-    """Replace the star schema's tables in ``store`` and return the fact joined to its dimensions.
+def write_star_schema(lines: DataFrame, tables: TableSet) -> DataFrame:
+    """Replace the star schema's tables all at once and return the fact joined to its dimensions.
 
     A dimension holds every distinct combination of its columns once, null being equal
     to null, under a number given when it is written. The fact keeps one row per line:
     the three numbers and its measures.
     """
-    fact, dimensions = lines, {}
+    change = tables.change()
+    fact = lines
     for name, columns in STAR_DIMENSIONS.items():
         number = f"{name}_sk"
         rows = lines.select(*columns).distinct().select(F.monotonically_increasing_id().alias(number), *columns)
         # The numbers are fixed once written; the fact takes them from the stored table.
-        dimensions[name] = store.replace(rows, f"star_{name}s")
-        known = dimensions[name].select(number, *[F.col(c).alias(f"_{c}") for c in columns])
+        known = change.replace(f"star_{name}s", rows).select(number, *[F.col(c).alias(f"_{c}") for c in columns])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
         fact = fact.join(known, same).drop(*known.columns[1:], *columns)
     numbers = [f"{name}_sk" for name in STAR_DIMENSIONS]
-    out = store.replace(fact.select(*numbers, *MEASURES), "star_sales")
+    change.replace("star_sales", fact.select(*numbers, *MEASURES))
+    change.commit()
+    out = tables.table("star_sales")
     for name in STAR_DIMENSIONS:
-        out = out.join(dimensions[name], f"{name}_sk")
+        out = out.join(tables.table(f"star_{name}s"), f"{name}_sk")
     return out.select(*numbers, *[c for columns in STAR_DIMENSIONS.values() for c in columns], *MEASURES)
 
 
@@ -95,8 +97,8 @@ def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    store = Warehouse(spark, "sw_star", work_path(spark, "sw_star"))
-    return write_star_schema(fact_sales_line_grain(spark, root), store)
+    tables = TableSet(spark, work_path(spark, "sw_star"), "sw_star")
+    return write_star_schema(fact_sales_line_grain(spark, root), tables)
 
 
 # ---- reference SQL (DuckDB dialect) over the input tables, used to test the jobs ----

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.joins import hot_by_work, hot_pair_keys, right_outer_by_parts, salted_join
@@ -38,9 +38,10 @@ from sparkwright.schemas import (
     POSITIONAL_COLUMNS,
     STAGING_COLUMNS,
 )
-from sparkwright.session import work_path
+from sparkwright.session import fresh_path, work_path
 from sparkwright.sources.archives import find_files, problems_of, read_landing_folder, records_of, zip_csv_scan
 from sparkwright.sources.jdbc import JdbcDatabase
+from sparkwright.sources.table_sets import TableSet
 from sparkwright.sources.tables import Warehouse, read_table
 
 INPUT_TABLES = [
@@ -364,25 +365,47 @@ def refresh_from_folder(spark: SparkSession, folder: str, database: str = "sw_la
     return store.table("landing_log").select("path", "status", "rows")
 
 
-def add_new_lines(store: Warehouse, lines: DataFrame) -> None:
-    """Add to ``staging`` each distinct line it lacks; null equals null, all else is compared exactly.
+def _line_key() -> list[Column]:
+    """``month`` of a staging line's order (0 without one) and a 128-bit fingerprint of its 21 cells.
 
-    One append is the only write, so a failed run leaves the table as it was and a second
-    run adds nothing. The line-grain fact is a view on staging and gains the same lines.
+    Equal lines have equal keys, null being equal to null, so a line needs comparing with those of its month only.
     """
-    store.append(lines.select(*STAGING_COLUMNS).subtract(store.table("staging")), "staging")
+    iso, us = r"^([0-9]{4})-([0-9]{2})-[0-9]{2}\z", r"^([0-9]{1,2})/[0-9]{1,2}/([0-9]{4})\z"
+    part = lambda pattern, i: F.regexp_extract("OrderDate", pattern, i).cast("int")
+    month = (F.when(F.col("OrderDate").rlike(iso), part(iso, 1) * 100 + part(iso, 2))
+             .when(F.col("OrderDate").rlike(us), part(us, 2) * 100 + part(us, 1)).otherwise(0))
+    cells = [c for name in STAGING_COLUMNS for c in (F.col(name).isNull(), F.col(name))]  # a null cell alone wouldn't change the hash
+    return [month.alias("month"), *[F.xxhash64(F.lit(seed), *cells).alias(f"print_{seed}") for seed in (1, 2)]]
+
+
+def add_new_lines(tables: TableSet, lines: DataFrame) -> int:
+    """Add to ``staging`` and to the line-grain fact each distinct line that staging lacks; returns how many.
+
+    Null equals null, all else is compared exactly. Staging is stored by order month with a fingerprint of
+    each line, so only the fingerprints of months that occur in ``lines`` are read, and no stored line is
+    moved. Both tables change in one step: a failed run leaves them as they were, and a second run adds nothing.
+    """
+    key = ["month", "print_1", "print_2"]
+    new = lines.select(*STAGING_COLUMNS, *_line_key()).distinct()
+    change = tables.change()
+    if "staging" in change.entries:
+        months = [row["month"] for row in new.select("month").distinct().collect()]  # at most one for each month of 10,000 years
+        known = tables.table("staging").where(F.col("month").isin(months)).select(*key)
+        new = new.join(known, key, "left_anti")
+    added = change.add("staging", new, by=["month"])
+    rows = added.count()
+    if rows or "staging" not in tables.current()[1]:
+        change.add("fact_sales_lines", fact_line_grain_of(added))
+        change.commit()
+    return rows
 
 
 def warehouse_incremental_load(spark: SparkSession, root: str, database: str = "sw_incremental") -> DataFrame:
     """Fill a new warehouse from the archives, then add the extract rows that it lacks."""
-    store = _store(spark, database)
-    store.recreate_empty("staging", ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS))
-    source = dict(DIM_CUSTOMERS + DIM_ORDERS + DIM_PRODUCTS)
-    facts = ", ".join(f"`{source[column]}` AS `{name}`" for name, _, column in FACT_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {store.qualified('fact_sales_lines')} AS SELECT {facts} FROM {store.qualified('staging')}")
-    add_new_lines(store, staging_of(records_of(zip_csv_scan(zip_archives(spark, root)))))
-    add_new_lines(store, staging_from_rows(spark, root))
-    return store.table("staging")
+    tables = TableSet(spark, fresh_path(spark, database), database)
+    add_new_lines(tables, staging_of(records_of(zip_csv_scan(zip_archives(spark, root)))))
+    add_new_lines(tables, staging_from_rows(spark, root))
+    return tables.table("staging").select(*STAGING_COLUMNS)
 
 
 def warehouse_refresh(spark: SparkSession, root: str, database: str = "sw_warehouse_refresh") -> DataFrame:

@@ -5,9 +5,12 @@ import json
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from sparkwright.plans import titles as T
 from sparkwright.plans import warehouse as W
 from sparkwright.schemas import STAGING_COLUMNS, TITLE_COLUMNS
+from sparkwright.sources.table_sets import TableSet
 from sparkwright.sources.archives import problems_of, records_of, zip_csv_scan
 from tests.conftest import rows_of
 
@@ -52,15 +55,31 @@ def test_landing_folder_fills_the_warehouse_and_logs_each_file(spark, scratch):
     assert [r["error"] is None for r in store.table("landing_log").orderBy("path").collect()].count(False) == 1
 
 
-def test_new_lines_are_added_once(spark):
-    store = W._store(spark, "sw_incremental_test")
-    store.recreate_empty("staging", ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS))
+def test_new_lines_are_added_once(spark, scratch):
+    tables = TableSet(spark, scratch)
     lines = lambda *rows: spark.createDataFrame(list(rows), ", ".join(f"{c} string" for c in STAGING_COLUMNS))
-    gap = [*_line("2")[:-1], None]
-    W.add_new_lines(store, lines(_line("1"), _line("1"), gap))
-    for _ in range(2):
-        W.add_new_lines(store, lines(gap, _line("2"), _line("3"), _line("3")))
-        assert rows_of(store.table("staging").collect()) == rows_of([_line("1"), gap, _line("2"), _line("3")])
+    dated = lambda row, day: [*_line(row)[:2], day, *_line(row)[3:]]
+    gap, shifted = [*_line("2")[:-2], "x", None], [*_line("2")[:-2], None, "x"]
+    first = [_line("1"), _line("1"), gap, dated("5", "1/9/2020"), dated("5", "2020-01-09"), dated("6", "3/1/2021")]
+    held = [_line("1"), *first[2:]]
+    assert W.add_new_lines(tables, lines(*first)) == 5
+    for added in (4, 0):  # a second run adds nothing
+        assert W.add_new_lines(tables, lines(gap, shifted, _line("2"), _line("3"), _line("3"), dated("7", "3/2/2021"), first[-1])) == added
+    held += [shifted, _line("2"), _line("3"), dated("7", "3/2/2021")]
+    assert rows_of(tables.table("staging").select(*STAGING_COLUMNS).collect()) == rows_of(held)
+    assert rows_of(tables.table("fact_sales_lines").select("orderID").collect()) == rows_of([(line[1],) for line in held])
+    assert tables.current()[0] == 2
+
+
+def test_an_increment_reads_only_its_months(spark, scratch):
+    tables = TableSet(spark, scratch)
+    day = F.concat(F.lit("1/1/20"), F.lpad(F.col("id").cast("string"), 2, "0"))
+    cells = lambda ids: ids.select(*[day.alias(c) if c == "OrderDate" else F.col("id").cast("string").alias(c) for c in STAGING_COLUMNS])
+    W.add_new_lines(tables, cells(spark.range(10, 20)))
+    known = tables.table("staging").where(F.col("month").isin([201201]))
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert known.count() == 1 and "PartitionFilters: [isnotnull(month" in plan
+    assert W.add_new_lines(tables, cells(spark.range(18, 22))) == 2
 
 
 def test_incremental_load_holds_every_distinct_line(spark, sf):
