@@ -49,6 +49,16 @@ def plain_amount(c: Column | str) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]{1,15}(\.[0-9]+)?\z"), F.round(value, 4).cast("decimal(38,4)"))
 
 
+def plain_decimal(c: Column | str) -> Column:
+    """A plain decimal number of any length, rounded to 4 places, halves away from zero.
+
+    Null for every other text, and beyond 33 whole digits.
+    """
+    c = _col(c)
+    value = F.regexp_extract(c, r"^[+-]?[0-9]+(\.[0-9]{1,5})?", 0).try_cast("decimal(38,5)")
+    return F.when(c.rlike(PLAIN_DECIMAL), F.round(value, 4))
+
+
 def fits_varchar(c: Column | str, limit: int) -> Column:
     """True when the text has at most ``limit`` characters (Unicode code points)."""
     return F.char_length(_col(c)) <= F.lit(limit)

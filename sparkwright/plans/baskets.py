@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.joins import hot_pair_keys, salted_join
 from sparkwright.sources.tables import read_table
 
 
+def _stock_change() -> Column:
+    """What a move adds to its product's stock; null if it changes nothing."""
+    kind, units = F.lower(F.trim("transaction_type")), F.col("quantity").cast("long")
+    return F.when(kind == "purchased", units).when(kind.isin("sold", "waste"), -units)
+
+
 def reorder_list(products: DataFrame, lines: DataFrame, moves: DataFrame) -> DataFrame:
     """Products with fewer units in stock than on order, one row each.
 
@@ -20,11 +26,7 @@ def reorder_list(products: DataFrame, lines: DataFrame, moves: DataFrame) -> Dat
         lines.groupBy("id").agg(F.first(F.struct("product_id", "quantity")).alias("line"))
         .groupBy(F.col("line.product_id").alias("id")).agg(F.sum("line.quantity").alias("units_on_order"))
     )
-    kind = F.lower(F.trim("transaction_type"))
-    units = F.col("quantity").cast("long")
-    stocked = moves.groupBy(F.col("product_id").alias("id")).agg(
-        F.sum(F.when(kind == "purchased", units).when(kind.isin("sold", "waste"), -units)).alias("units_in_stock")
-    )
+    stocked = moves.groupBy(F.col("product_id").alias("id")).agg(F.sum(_stock_change()).alias("units_in_stock"))
     none = F.lit(0).cast("long")
     return (
         products.select("id", "product_name").join(ordered, "id", "left").join(stocked, "id", "left")
@@ -35,6 +37,34 @@ def reorder_list(products: DataFrame, lines: DataFrame, moves: DataFrame) -> Dat
     )
 
 
+def out_of_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
+    """Unbroken periods in which a product's stock was 0 or less, with its lowest stock in them.
+
+    Moves at one time take effect together, and undated ones before all others. A product's history starts
+    with its first dated move; ``to_time`` is null if the stock never rose above 0 again. Each day's moves
+    are followed on their own, from the stock at the day's start, so that a product with very many moves is
+    spread over tasks; only stretches of days are then put together per product.
+    """
+    known = moves.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    steps = known.groupBy("product_id", "created_at").agg(F.coalesce(F.sum(_stock_change()), F.lit(0)).alias("change"))
+    steps = steps.withColumn("day", F.to_date("created_at"))
+    days = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("day"))
+    opening = steps.groupBy("product_id", "day").agg(F.sum("change").alias("of_day")).select(
+        "product_id", "day", F.coalesce(F.sum("of_day").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("opening"))
+    in_day = Window.partitionBy("product_id", "day").orderBy("created_at")
+    stock = steps.join(opening, ["product_id", "day"]).withColumn("stock", F.col("opening") + F.sum("change").over(in_day))
+    low = stock.withColumn("low", F.col("stock") <= 0).withColumn(
+        "turn", F.coalesce(F.col("low") != F.lag("low").over(in_day), F.lit(True)).cast("int"))
+    stretches = low.withColumn("stretch", F.sum("turn").over(in_day)).groupBy("product_id", "day", "stretch").agg(
+        F.min("created_at").alias("start"), F.first("low").alias("low"), F.min("stock").alias("lowest"))
+    whole = Window.partitionBy("product_id").orderBy("start")
+    joined = stretches.withColumn("turn", F.coalesce(F.col("low") != F.lag("low").over(whole), F.lit(True)).cast("int"))
+    periods = joined.withColumn("period", F.sum("turn").over(whole)).groupBy("product_id", "period").agg(
+        F.min("start").alias("from_time"), F.first("low").alias("low"), F.min("lowest").alias("lowest_stock"))
+    until = F.lead("from_time").over(Window.partitionBy("product_id").orderBy("period"))
+    return periods.withColumn("to_time", until).where("low").select("product_id", "from_time", "to_time", "lowest_stock")
+
+
 def pairs_in_orders(lines: DataFrame, **salt) -> DataFrame:
     """Pairs of products found in the same orders, with their number of orders and lift.
 
@@ -64,6 +94,10 @@ def products_to_reorder(spark: SparkSession, root: str) -> DataFrame:
     return reorder_list(*[read_table(spark, root, t) for t in ("product_master", "order_detail_lines", "inventory_moves")])
 
 
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    return out_of_stock(read_table(spark, root, "product_master"), read_table(spark, root, "inventory_moves"))
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return pairs_in_orders(read_table(spark, root, "order_detail_lines"))
 
@@ -90,3 +124,14 @@ SELECT product_a, product_b, orders,
        orders * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
 FROM pairs JOIN sizes a ON a.product_id = product_a JOIN sizes b ON b.product_id = product_b
 """
+STOCKOUT_PERIODS_SQL = """
+WITH steps AS (SELECT product_id, created_at, sum(CASE lower(trim(transaction_type, ' ')) WHEN 'purchased' THEN quantity
+                      WHEN 'sold' THEN -quantity WHEN 'waste' THEN -quantity ELSE 0 END) AS change
+               FROM inventory_moves WHERE product_id IN (SELECT id FROM product_master) GROUP BY ALL),
+     stocks AS (SELECT *, sum(coalesce(change, 0)) OVER (PARTITION BY product_id ORDER BY created_at NULLS FIRST) AS stock FROM steps),
+     dated AS (SELECT *, lag(stock <= 0) OVER w AS was_low, min(CASE WHEN stock > 0 THEN created_at END) OVER (
+                      PARTITION BY product_id ORDER BY created_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS up
+               FROM stocks WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY product_id ORDER BY created_at))
+SELECT product_id, min(created_at) AS from_time, up AS to_time, CAST(min(stock) AS BIGINT) AS lowest_stock
+FROM dated WHERE stock <= 0 GROUP BY product_id, up
+"""

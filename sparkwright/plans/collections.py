@@ -21,6 +21,7 @@ from sparkwright.sources.documents import (
     parse_document_files,
     read_document_arrays,
     replace_collections,
+    typed_documents,
     write_document_arrays,
 )
 from sparkwright.sources.tables import Warehouse, read_table
@@ -72,6 +73,13 @@ def collection_first_document(spark: SparkSession, root: str) -> DataFrame:
     return picked
 
 
+def product_documents_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load the collections, then read the stored product documents as a typed table."""
+    load_dimension_collections(spark, root)
+    texts, numbers = ["productKey", "productCategory", "productSubCategory", "productName"], ["price", "quantity", "discount"]
+    return typed_documents(_store(spark), "dim_products", [*texts, "note"], numbers).select(*texts, *numbers, "note")
+
+
 EXPORT_COLUMNS = list(dict.fromkeys(c for mapping in DIMENSIONS.values() for c, _ in mapping))
 
 

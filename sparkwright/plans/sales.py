@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numbers import plain_amount
+from sparkwright.operators.ordering import with_row_index
 from sparkwright.plans.warehouse import FACT_SALES_LINE_GRAIN_SQL, fact_sales_line_grain
-from sparkwright.session import work_path
+from sparkwright.session import work_path, work_root
 from sparkwright.sources.table_sets import TableSet
 
 # Star schema: the fact's columns by dimension; the rest are its measures.
@@ -63,6 +64,28 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     return months.select("*", F.when(F.col("month").isNotNull(), F.max("sales").over(year_before)).alias("last_year_sales"))
 
 
+def _fifth(customers: DataFrame, value: str, score: str) -> DataFrame:
+    """Add ``score``: 1 for customers in the lowest fifth by ``value`` to 5 for those in the highest, null being lowest.
+
+    A value's place is that of its last customer in order, so equal values get equal scores.
+    """
+    places = with_row_index(customers.select(F.col(value).alias("_value")), [F.asc_nulls_first("_value")], "_place", start=1)
+    last = places.groupBy("_value").agg(F.max("_place").alias("_place"))
+    total = customers.agg(F.count(F.lit(1))).scalar()
+    return customers.join(last, F.col(value).eqNullSafe(F.col("_value"))).withColumn(
+        score, F.ceil(F.col("_place") * 5 / total).cast("int")).drop("_value", "_place")
+
+
+def segments(lines: DataFrame) -> DataFrame:
+    """Every customer's last order date, number of orders and sales, each with a score from 1 to 5 among all customers."""
+    customers = lines.where("customerID is not null").groupBy(F.col("customerID").alias("customer_id")).agg(
+        F.max(order_date(F.col("orderDate"))).alias("last_order"), F.count_distinct("orderID").alias("orders"), _total("price").alias("sales"))
+    customers = customers.checkpoint()  # read six times
+    for value, score in (("last_order", "recency"), ("orders", "frequency"), ("sales", "monetary")):
+        customers = _fifth(customers, value, score)
+    return customers
+
+
 def write_star_schema(lines: DataFrame, tables: TableSet) -> DataFrame:
     """Replace the star schema's tables all at once and return the fact joined to its dimensions.
 
@@ -96,6 +119,11 @@ def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly_trend(fact_sales_line_grain(spark, root))
 
 
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    work_root(spark)  # makes sure a checkpoint folder is registered
+    return segments(fact_sales_line_grain(spark, root))
+
+
 def sales_star_schema(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSet(spark, work_path(spark, "sw_star"), "sw_star")
     return write_star_schema(fact_sales_line_grain(spark, root), tables)
@@ -114,14 +142,23 @@ SELECT category, "subCategory", region, count(*) AS lines, {_sum_sql("price")} A
        {_sum_sql("quantity")} AS quantity, {_sum_sql("profit")} AS profit
 FROM ({FACT_SALES_LINE_GRAIN_SQL}) GROUP BY ALL
 """
-MONTHLY_SALES_TREND_SQL = f"""
-WITH dated AS (
-    SELECT *, date_trunc('month', CASE
-        WHEN regexp_full_match("orderDate", '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+_ORDER_DATE_SQL = """CASE
+        WHEN regexp_full_match("orderDate", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
         THEN TRY_CAST(split_part("orderDate", '/', 3) || '-' || split_part("orderDate", '/', 1) || '-'
                       || split_part("orderDate", '/', 2) AS DATE)
-        WHEN regexp_full_match("orderDate", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST("orderDate" AS DATE)
-    END)::DATE AS month FROM ({FACT_SALES_LINE_GRAIN_SQL})),
+        WHEN regexp_full_match("orderDate", '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST("orderDate" AS DATE)
+    END"""
+_PLACE_SQL = "CAST(ceil(5 * count(*) OVER (ORDER BY {0} NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / count(*) OVER ()) AS INTEGER)"
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH customers AS (SELECT "customerID" AS customer_id, max({_ORDER_DATE_SQL}) AS last_order, count(DISTINCT "orderID") AS orders,
+                          {_sum_sql("price")} AS sales
+                   FROM ({FACT_SALES_LINE_GRAIN_SQL}) WHERE "customerID" IS NOT NULL GROUP BY 1)
+SELECT *, {_PLACE_SQL.format("last_order")} AS recency, {_PLACE_SQL.format("orders")} AS frequency, {_PLACE_SQL.format("sales")} AS monetary
+FROM customers
+"""
+MONTHLY_SALES_TREND_SQL = f"""
+WITH dated AS (
+    SELECT *, date_trunc('month', {_ORDER_DATE_SQL})::DATE AS month FROM ({FACT_SALES_LINE_GRAIN_SQL})),
 months AS (SELECT month, count(DISTINCT "orderID") AS orders, {_sum_sql("price")} AS sales,
                   {_sum_sql("profit")} AS profit FROM dated GROUP BY month)
 SELECT m.*, y.sales AS last_year_sales FROM months m LEFT JOIN months y ON y.month = m.month - INTERVAL 1 YEAR

@@ -71,6 +71,20 @@ class Warehouse:
         self._point(name, path, fmt, df.schema)
         return self.spark.table(self.qualified(name))
 
+    def replace_each(self, df: DataFrame, by: str, names: Sequence[str], fmt: str | None = None) -> dict[str, DataFrame]:
+        """Replace several tables by one write: table ``names[i]`` gets the rows whose ``by`` is its name, without ``by``."""
+        fmt = fmt or self.format
+        path = self.new_version_path("_".join(["each", by]))
+        df.where(F.col(by).isin([_ident(name) for name in names])).write.format(fmt).partitionBy(by).save(path)
+        schema = df.drop(by).schema
+        filled = {row[0] for row in self.spark.read.schema(df.schema).format(fmt).load(path).select(by).distinct().collect()} if names else set()
+        for name in names:
+            if name in filled:
+                self._point(name, f"{path}/{by}={name}", fmt, schema)
+            else:
+                self.recreate_empty(name, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), fmt)
+        return {name: self.table(name) for name in names}
+
     def recreate_empty(self, name: str, schema_ddl: str, fmt: str | None = None) -> DataFrame:
         """Drop-and-create semantics: point ``name`` at a new, empty folder with ``schema_ddl``."""
         fmt = fmt or self.format

@@ -86,8 +86,13 @@ def staged_records(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, sink: str) -> DataFrame:
-    """The unreadable archives (``member`` null) or members recorded in the sink."""
-    return spark.read.parquet(sink).where(F.col("error").isNotNull()).select("path", "member", "error")
+    """The unreadable archives recorded in the sink, with the reason."""
+    return spark.read.parquet(sink).where("error is not null and member is null").select("path", "error")
+
+
+def left_out(spark: SparkSession, sink: str) -> DataFrame:
+    """Records and members of readable archives that could not be parsed, with the reason."""
+    return spark.read.parquet(sink).where("error is not null and member is not null").select("path", "member", "error")
 
 
 def _area(spark: SparkSession, job: str, root: str) -> str:

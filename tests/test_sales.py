@@ -13,6 +13,8 @@ from tests.conftest import assert_same_rows
 CASES = [
     (sales.sales_rollup_by_category_region, sales.SALES_ROLLUP_BY_CATEGORY_REGION_SQL),
     (sales.monthly_sales_trend, sales.MONTHLY_SALES_TREND_SQL),
+    (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
+    (baskets.stockout_periods, baskets.STOCKOUT_PERIODS_SQL),
     (baskets.products_to_reorder, baskets.PRODUCTS_TO_REORDER_SQL),
     (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (titles.genre_ratings, titles.GENRE_RATINGS_SQL),
