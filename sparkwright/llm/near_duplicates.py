@@ -82,14 +82,14 @@ def spanning_links(sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int
     return links
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, per_cent: int = 80, block: int = 1_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, per_cent: int = 80, block: int = 1_000_000, block_sets: int = 2000) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are at least ``per_cent`` % similar.
 
     Documents with equal sets are represented by one of them. Sets that agree in any band of
     their sketches belong to one family of candidates (two sets at 80 % miss each other with a
     chance of 3 in a million, at 85 % of 2 in 100 million). Within a family every pair is
-    compared exactly: in blocks of about ``block`` shingles, sorted by set size, each block with
-    itself and every other that is near enough in size. A block returns only the links that
+    compared exactly: in blocks of about ``block`` shingles and ``block_sets`` sets, sorted by set size,
+    each block with itself and every other that is near enough in size. A block returns only the links that
     connect its sets.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, per_cent: int = 80, block: i
 
     in_order = Window.partitionBy("family").orderBy("n_shingles", "set_id")
     placed = stored(families.join(classes.drop("bands"), "set_id").withColumn(
-        "block", F.floor(F.sum("n_shingles").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) / block)), "families")
+        "block", F.floor(F.sum(F.greatest("n_shingles", F.lit(-(-block // block_sets)))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) / block)), "families")
     blocks = placed.groupBy("family", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = blocks.select("family", F.col("block").alias("other"), F.col("least").alias("other_least"))
     # Similar sets are similar in size, so a block meets only the blocks next to it in size.
