@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,27 +35,13 @@ def winnowed(words: Column, gram: int, window: int) -> Column:
     return bind(gram_hashes(words, gram), lambda hashes: bind(least(hashes), lambda mins: kept(hashes, mins)))
 
 
-def matching_runs(words: Column, item: Column, start: Column, window: int) -> Column:
-    """Runs of equal words, as [first, end) places of ``words``, when ``item`` is laid at ``start``.
-
-    Only runs of at least ``window`` words, or of the whole item if that is shorter.
-    """
-    differ = F.filter(F.transform(item, lambda word, i: F.when(
-        (start + i >= 0) & F.coalesce(F.get(words, F.greatest(start + i, F.lit(0))) == word, F.lit(False)), -1).otherwise(i)),
-        lambda i: i >= 0)
-    least = F.least(F.size(item), F.lit(window))
-    before = F.concat(F.array(F.lit(-1)), differ)
-    after = F.concat(differ, F.array(F.size(item)))
-    return F.filter(F.zip_with(before, after, lambda a, b: F.struct((start + a + 1).alias("first"), (start + b).alias("end"))),
-                    lambda run: run["end"] - run["first"] >= least)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Mark document words that stand in any ``window`` consecutive words of a benchmark item.
 
     An item of fewer words counts as one window. Fingerprints kept by winnowing are joined
-    between documents and items; each hit is then extended word by word over the whole
-    item, so every shared window is found and none is reported that isn't there.
+    between documents and items; each hit is then extended to all windows that the document
+    shares with the item, so every shared window is found and none is reported that isn't there.
+    Fingerprints and windows count once a text, so repeated words cost no more than others.
 
     Returns the rows of ``docs`` with their columns and one more, ``contamination``: a
     struct of ``n_words``, ``n_hit``, ``items`` (sorted distinct ``item_id`` as strings) and
@@ -67,28 +55,49 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     # Lengths of the items below one window: at most ``window - 1`` numbers.
     short = sorted(row[0] for row in items.where(size < window).select(size).distinct().collect())
 
-    def whole(words: Column, length: int) -> Column:
-        return F.transform(gram_hashes(words, length), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
-
-    prints = winnowed(F.col("item_words"), gram, window)
-    for length in short:
-        prints = F.when(size == length, whole(F.col("item_words"), length)).otherwise(prints)
-    of_items = items.select("item", "item_words", F.inline(prints)).withColumnRenamed("place", "item_place")
-    of_docs = docs.select("doc_id", F.inline(bind(plain_words(F.col("text")), lambda words: F.concat(
-        winnowed(words, gram, window), *[whole(words, length) for length in short]))))
-    hits = of_docs.join(of_items, "hash").groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct(
-        "item", "item_words", (F.col("place") - F.col("item_place")).alias("start"))).alias("hits"))
-
-    found = F.filter(F.transform(F.coalesce("hits", F.array()), lambda h: F.struct(h["item"].alias("item"), matching_runs(
-        F.col("words"), h["item_words"], h["start"], window).alias("runs"))), lambda f: F.size(f["runs"]) > 0)
-    places = F.flatten(F.transform(F.flatten(F.transform("found", lambda f: f["runs"])),
-                                   lambda run: F.sequence(run["first"], run["end"] - 1)))
+    lengths = [window, *short]
+
+    def prints(words: Column, of: list[int]) -> Column:
+        """Distinct hashes kept by winnowing, and all windows of the lengths ``of``."""
+        kept = F.transform(winnowed(words, gram, window), lambda x: x["hash"])
+        return F.array_distinct(F.concat(kept, *[gram_hashes(words, length) for length in of]))
+
+    def windows(words: Column) -> Column:
+        """Distinct windows of an item."""
+        found = gram_hashes(words, window)
+        for length in short:
+            found = F.when(F.size(words) == length, gram_hashes(words, length)).otherwise(found)
+        return F.array_distinct(found)
+
+    # A short item is looked up as a whole, any other by what winnowing keeps.
+    looked_up = F.when(size < window, windows(F.col("item_words"))).otherwise(prints(F.col("item_words"), []))
+    of_items = items.select("item", windows(F.col("item_words")).alias("windows"), F.explode(looked_up).alias("hash"))
+    of_docs = docs.select("doc_id", F.explode(bind(plain_words(F.col("text")), lambda words: prints(words, short))).alias("hash"))
+    pairs = of_docs.join(of_items, "hash").groupBy(F.col("doc_id").alias("doc"), "item").agg(F.first("windows").alias("windows"))
+    hits = pairs.groupBy("doc").agg(F.collect_list(F.struct("item", "windows")).alias("hits"))
+
+    def reach(length: int) -> Callable[[Column], Column]:
+        return lambda first: F.sequence(first, first + length - 1)
+
+    def judge(words: Column) -> Column:
+        """Places of all hit words, and the items that share a window, from the document's windows of each length."""
+        grams = F.array(*[gram_hashes(words, length) for length in lengths])
+        return bind(grams, lambda own: bind(F.array_distinct(F.flatten(own)), lambda distinct: bind(
+            F.filter(F.transform("hits", lambda h: F.struct(h["item"].alias("item"), F.array_intersect(distinct, h["windows"]).alias("shared"))),
+                     lambda h: F.size(h["shared"]) > 0),
+            lambda found: bind(F.array_distinct(F.flatten(F.transform(found, lambda h: h["shared"]))), lambda shared: F.struct(
+                F.array_distinct(F.flatten(F.concat(*[F.transform(
+                    F.filter(F.transform(F.get(own, F.lit(k)), lambda gram_hash, i: F.when(F.array_contains(shared, gram_hash), i)), lambda i: i.isNotNull()),
+                    reach(length)) for k, length in enumerate(lengths)]))).alias("places"),
+                F.array_sort(F.array_distinct(F.transform(found, lambda h: h["item"]))).alias("items"))))))
+
+    nothing = F.struct(F.array().cast("array<int>").alias("places"), F.array().cast("array<string>").alias("items"))
     own = [c for c in docs.columns if c != "contamination"]
     judged = (docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col("doc_id").alias("doc"))
               .join(hits, "doc", "left").withColumn("words", plain_words(F.col("row").getField("text")))
-              .select("row", F.size("words").cast("long").alias("n_words"), found.alias("found"))
-              .select("row", "n_words", F.size(F.array_distinct(places)).cast("long").alias("n_hit"),
-                      F.array_sort(F.array_distinct(F.transform("found", lambda f: f["item"]))).alias("items")))
+              .select("row", F.size("words").cast("long").alias("n_words"),
+                      F.when(F.col("hits").isNull(), nothing).otherwise(judge(F.col("words"))).alias("found"))
+              .select("row", "n_words", F.size("found.places").cast("long").alias("n_hit"), "found.items"))
     contaminated = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
     return judged.select(*[F.col("row").getField(c).alias(c) for c in own],
                          F.struct("n_words", "n_hit", "items", contaminated.alias("contaminated")).alias("contamination"))
