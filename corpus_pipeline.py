@@ -20,15 +20,39 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good_documents(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
+def _groups(docs: DataFrame) -> DataFrame:
+    """``page`` (the key of a text) and ``group`` of all texts with words; near duplicates share a group."""
+    texts = docs.select(boilerplate.text_key(F.col("text")).alias("doc_id"), "text")
+    return near_duplicates.near_duplicates(texts).where("n_shingles > 0").select(
+        F.col("doc_id").alias("page"), F.col("component_id").alias("group")).distinct()
+
+
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a source repeats in more than a tenth of its documents."""
-    return boilerplate.drop_site_lines(docs, site="source").drop("line_counts").withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that a source repeats in more than a tenth of its documents.
+
+    Near duplicates count as one document, so that many copies don't make a text boilerplate.
+    """
+    kept = boilerplate.drop_site_lines(docs, site="source", copies=stored(_groups(docs), "copies"))
+    return kept.drop("line_counts").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near duplicates: that with the smallest id.
+
+    Rows are told apart by id and text, so rows that share an id are judged each by its text, and of
+    rows equal in both one is kept. Documents without words are no duplicates.
+    """
+    page = boilerplate.text_key(F.col("text")).alias("page")
+    grouped = docs.select("doc_id", page).join(stored(_groups(docs), "groups"), "page")
+    first = F.min(F.struct("doc_id", "page"))
+    groups = stored(grouped.groupBy("group").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-groups")
+    several = grouped.join(groups, "group").select(
+        "doc_id", "page", F.col("first").eqNullSafe(F.struct("doc_id", "page")).alias("stays")).distinct()
+    several = several.withColumnsRenamed({"doc_id": "own_id", "page": "own_page"})
+    marked = docs.withColumn("_page", page).join(
+        several, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("_page") == F.col("own_page")), "left")
+    alone = marked.where("stays is null").select(docs.columns)
+    return alone.union(marked.where("stays").dropDuplicates(["own_id", "own_page"]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

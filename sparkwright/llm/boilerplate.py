@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.llm.components import connected_components, stored
-from sparkwright.llm.native_text import bind, gram_hashes, plain_words
+from sparkwright.llm.components import stored
 
 _BLOCKS = ("p|div|br|li|ul|ol|h[1-6]|table|tr|td|th|article|section|nav|header|footer|title|body|head|html|main|aside|"
            "blockquote|pre|figure|form|dl|dt|dd|hr")
@@ -25,60 +24,39 @@ def host_of(url: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """A 64-bit key of a line without spaces around it; its last 12 bits hold the length, 4095 at most."""
-    return F.xxhash64(F.trim(line)).bitwiseAND(F.lit(-4096)).bitwiseOR(F.least(F.length(F.trim(line)), F.lit(4095)).cast("long"))
+    """A 64-bit key of a line without spaces around it."""
+    return F.xxhash64(F.trim(line))
 
 
-def _same_pages(pages: DataFrame, held: DataFrame, per_cent: int, size: int = 5) -> DataFrame:
-    """``page`` and ``group`` of pages with a near copy on their site; all others are left out.
+def text_key(text: Column) -> Column:
+    """A 64-bit key of a whole text; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Each line leads from the pages that hold it to the least of them. A page is compared with
-    those that lines of a tenth of its text lead to, ten at most however common a line is, if
-    neither text is over one and a half times as long as the other.
-    """
-    lengths = held.select(F.col("page").alias("leader"), F.col("length").alias("other")).distinct()
-    pairs = stored(held.where("page <> leader").groupBy("page", "leader", "length").agg(F.sum(F.expr("line & 4095")).alias("common"))
-                   .where("10 * common >= length").join(lengths, "leader")
-                   .where("2 * greatest(length, other) <= 3 * least(length, other)").select("page", "leader"), "page-pairs")
-    compared = stored(pairs.select("page").union(pairs.select("leader")).distinct(), "compared-pages")
-    sets = pages.select("page", "text").join(compared, "page", "left_semi").dropDuplicates(["page"]).select(
-        "page", bind(plain_words(F.col("text")), lambda words: F.when(F.size(words) < size, F.array(F.xxhash64(words)))
-                     .otherwise(F.array_distinct(gram_hashes(words, size)))).alias("grams"))
-    both = (pairs.join(sets, "page").withColumnRenamed("grams", "own")
-            .join(sets.withColumnRenamed("page", "leader"), "leader")
-            .select("page", "leader", (F.size("own") + F.size("grams")).alias("sizes"), F.size(F.array_intersect("own", "grams")).alias("common")))
-    links = stored(both.where(100 * F.col("common") >= per_cent * (F.col("sizes") - F.col("common"))).select(
-        F.col("page").alias("a"), F.col("leader").alias("b")), "page-links")
-    return connected_components(links).withColumnsRenamed({"node": "page", "component": "group"})
-
-
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 2, per_cent: int = 80) -> DataFrame:
+
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 2,
+                    copies: DataFrame | None = None) -> DataFrame:
     """Remove from ``text`` every line found on more than ``ratio`` of its site's pages.
 
     Pages are grouped by the column ``site`` (null is a site of its own); a line counts once
     a page, without spaces around it, and goes only if at least ``least_pages`` pages (never
     fewer than two) hold it, so that a line of a single page stays. Blank lines stay.
 
-    Copies of a page don't make its text boilerplate: pages of a site with equal texts count as
-    one, and so do those that share lines and ``per_cent`` % of their five-word shingles.
+    Pages of a site with equal texts count as one page. ``copies`` may name texts that count as one
+    though they differ, by their :func:`text_key` as ``page`` and a ``group``; each ``page`` once.
 
     Returns the rows and columns of ``docs`` with the remaining lines in ``text``, and
     ``line_counts``, a struct of ``n_lines`` and ``n_dropped`` (not blank); an input column of
     that name is replaced. A null text stays null.
     """
     site_key = F.xxhash64(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")))
-    pages = docs.select(site_key.alias("site"), F.col("text")).withColumn("page", F.xxhash64("site", F.coalesce("text", F.lit(""))))
+    pages = docs.select(site_key.alias("site"), text_key(F.col("text")).alias("page"), "text")
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    lines = stored(pages.select("site", "page", F.array_remove(keys, _line_key(F.lit(""))).alias("keys"), "text").select(
-        "site", "page", F.length("text").alias("length"), F.explode("keys").alias("line")), "page-lines")
-    shared = stored(lines.groupBy("site", "line").agg(F.min("page").alias("leader"), F.max("page").alias("last"))
-                    .where("leader <> last").drop("last"), "shared-lines")
-    held = stored(lines.join(shared, ["site", "line"]).distinct(), "shared-line-pages")
-    same = stored(_same_pages(pages, held, per_cent), "same-pages")
-    group = F.coalesce("group", "page")
-    totals = pages.select("site", "page").distinct().join(same, "page", "left").groupBy("site").agg(F.count_distinct(group).alias("pages"))
-    counts = held.join(same, "page", "left").groupBy("site", "line").agg(F.count_distinct(group).alias("count")).where(
-        F.col("count") >= max(2, least_pages))
+    lines = pages.select("site", "page", F.explode(F.array_remove(keys, _line_key(F.lit("")))).alias("line"))
+    sites = pages.select("site", "page")
+    if copies is not None:
+        lines, sites = (rows.join(copies, "page", "left").withColumn("page", F.coalesce("group", "page")) for rows in (lines, sites))
+    totals = sites.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    counts = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("count")).where(F.col("count") >= max(2, least_pages))
     # A site has at most (lines a page) / ratio such lines, however many pages it has.
     dropped = (counts.join(totals, "site").where(F.col("count") > ratio * F.col("pages"))
                .groupBy("site").agg(F.collect_list("line").alias("dropped")))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -196,14 +197,44 @@ def test_small_sites_lose_their_menu(spark):
     assert got == [*((i, f"body {i}") for i in range(4)), (9, "menu\nbody")]
 
 
-def test_copies_of_a_page_keep_their_lines(spark, texts):
-    words = texts[7][1].split(" ")
-    page = lambda i: "\n".join(" ".join(words[i * 120 + k * 30 :][:30]) for k in range(4))
-    near = [page(0).replace(words[k], f"{words[k]}{k}", 1) for k in (5, 40, 70, 100)]
-    made = [page(0)] * 12 + near * 3 + [f"menu\n{page(i)}" for i in range(1, 41)]
-    pages = spark.createDataFrame([(i, text, "site", 1) for i, text in enumerate(made)], SCHEMA)
-    got = {r.doc_id: r.text for r in boilerplate.drop_site_lines(pages, site="n_words").collect()}
-    assert got == {i: text.removeprefix("menu\n") for i, text in enumerate(made)}
+def test_site_lines_equal_brute_force(spark, texts):
+    draw = random.Random(8)
+    lines = ["menu", " menu ", "", "one", "two", "footer " * 20, *[f"body {i}" for i in range(30)]]
+    pages = [("\n".join(draw.choices(lines, k=draw.randint(0, 6))), draw.choice(["a", "a", "b", None])) for _ in range(120)]
+    pages += [(f"{texts[7][1]}\nown {i}", "long") for i in range(3)] + [("copy\nof a page", "long")] * 9 + [(None, "a"), ("menu", "single")]
+    sites = defaultdict(set)
+    for text, site in pages:
+        sites[site or ""].add(text or "")
+    held = {site: Counter(line for text in own for line in {line.strip(" ") for line in text.split("\n")} if line) for site, own in sites.items()}
+    goes = lambda line, site: bool(line.strip(" ")) and held[site][line.strip(" ")] > max(1, 0.1 * len(sites[site]))
+    want = [(i, text and "\n".join(line for line in text.split("\n") if not goes(line, site or ""))) for i, (text, site) in enumerate(pages)]
+    given = spark.createDataFrame([(i, text, site, 1) for i, (text, site) in enumerate(pages)], SCHEMA).repartition(4)
+    assert rows(boilerplate.drop_site_lines(given, site="n_words").select("doc_id", "text")) == want
+
+
+def test_long_menus_go(spark):
+    # made-up pages of one site: a menu far longer than each page's own words
+    menu = " ".join(f"entry{i}" for i in range(150))
+    pages = [(i, f"{menu}\n" + " ".join(f"own{i}x{k}" for k in range(12)), "site", 1) for i in range(50)]
+    got = boilerplate.drop_site_lines(spark.createDataFrame(pages, SCHEMA), site="n_words").collect()
+    assert {row.text for row in got} == {text.split("\n")[1] for _, text, *_ in pages}
+
+
+def test_a_document_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "word " * 200_000, "x", 1), (2, "word " * 12, "x", 1), (3, "other " + "word " * 13, "x", 1)], SCHEMA)
+    items = spark.createDataFrame([("a", "word " * 1000), ("b", "word other " * 500)], "item_id string, text string")
+    began = time.time()
+    got = {r.doc_id: tuple(r.contamination) for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {1: (200_000, 200_000, ["a"], True), 2: (12, 0, [], False), 3: (14, 13, ["a"], True)}
+    assert time.time() - began < 60
+
+
+def test_many_short_near_copies_are_compared_in_small_blocks(spark, texts):
+    words = texts[7][1].split(" ")[:60]
+    made = [" ".join([*words[:30], f"own{i}", *words[31:]]) for i in range(300)] + ["something else entirely"]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(made)], SCHEMA)
+    got = near_duplicates.near_duplicates(docs, block_sets=20).collect()
+    assert {(row.doc_id, row.component_id) for row in got} == {(i, 0) for i in range(300)} | {(300, 300)}
 
 
 def test_pieces_match_the_library(docs, texts, empty):
