@@ -82,14 +82,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     def judge(words: Column) -> Column:
         """Places of all hit words, and the items that share a window, from the document's windows of each length."""
         grams = F.array(*[gram_hashes(words, length) for length in lengths])
-        return bind(grams, lambda own: bind(F.array_distinct(F.flatten(own)), lambda distinct: bind(
-            F.filter(F.transform("hits", lambda h: F.struct(h["item"].alias("item"), F.array_intersect(distinct, h["windows"]).alias("shared"))),
-                     lambda h: F.size(h["shared"]) > 0),
-            lambda found: bind(F.array_distinct(F.flatten(F.transform(found, lambda h: h["shared"]))), lambda shared: F.struct(
-                F.array_distinct(F.flatten(F.concat(*[F.transform(
-                    F.filter(F.transform(F.get(own, F.lit(k)), lambda gram_hash, i: F.when(F.array_contains(shared, gram_hash), i)), lambda i: i.isNotNull()),
-                    reach(length)) for k, length in enumerate(lengths)]))).alias("places"),
-                F.array_sort(F.array_distinct(F.transform(found, lambda h: h["item"]))).alias("items"))))))
+        wanted = F.flatten(F.transform("hits", lambda h: h["windows"]))  # of all items at once, so the document is gone through once
+
+        def places(own: Column, shared: Column) -> Column:
+            return F.array_distinct(F.flatten(F.concat(*[F.transform(F.filter(F.transform(
+                F.get(own, F.lit(k)), lambda window_hash, i: F.when(F.array_contains(shared, window_hash), i)), lambda i: i.isNotNull()),
+                reach(length)) for k, length in enumerate(lengths)])))
+
+        def found(own: Column, shared: Column) -> Column:
+            items = F.filter("hits", lambda h: F.arrays_overlap(h["windows"], shared))
+            return F.when(F.size(shared) > 0, F.struct(
+                places(own, shared).alias("places"), F.array_sort(F.transform(items, lambda h: h["item"])).alias("items"))).otherwise(nothing)
+
+        return bind(grams, lambda own: bind(F.array_intersect(F.flatten(own), wanted), lambda shared: found(own, shared)))
 
     nothing = F.struct(F.array().cast("array<int>").alias("places"), F.array().cast("array<string>").alias("items"))
     own = [c for c in docs.columns if c != "contamination"]
