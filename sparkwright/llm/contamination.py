@@ -97,12 +97,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         return bind(grams, lambda own: bind(F.array_intersect(F.flatten(own), wanted), lambda shared: found(own, shared)))
 
     nothing = F.struct(F.array().cast("array<int>").alias("places"), F.array().cast("array<string>").alias("items"))
+    def verdict(words: Column, found: Column) -> Column:
+        n_words, n_hit = F.size(words).cast("long"), F.size(found["places"]).cast("long")
+        return F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"), found["items"].alias("items"),
+                        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"))
+
+    # All in one bound expression: if a later filter is pushed down to it, each word list is still made once.
+    result = bind(plain_words(F.col("row").getField("text")), lambda words: bind(
+        F.when(F.col("hits").isNull(), nothing).otherwise(judge(words)), lambda found: verdict(words, found)))
     own = [c for c in docs.columns if c != "contamination"]
-    judged = (docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col("doc_id").alias("doc"))
-              .join(hits, "doc", "left").withColumn("words", plain_words(F.col("row").getField("text")))
-              .select("row", F.size("words").cast("long").alias("n_words"),
-                      F.when(F.col("hits").isNull(), nothing).otherwise(judge(F.col("words"))).alias("found"))
-              .select("row", "n_words", F.size("found.places").cast("long").alias("n_hit"), "found.items"))
-    contaminated = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-    return judged.select(*[F.col("row").getField(c).alias(c) for c in own],
-                         F.struct("n_words", "n_hit", "items", contaminated.alias("contaminated")).alias("contamination"))
+    judged = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col("doc_id").alias("doc")).join(hits, "doc", "left")
+    return judged.select("row", result.alias("contamination")).select(*[F.col("row").getField(c).alias(c) for c in own], "contamination")
