@@ -68,7 +68,15 @@ def spanning_links(sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int
         member[row[a:b], element[a:b] - start] = 1
         rows = np.flatnonzero(member.any(axis=1))
         common[np.ix_(rows, rows)] += member[rows] @ member[rows].T
-    alike = 100 * common >= per_cent * (sizes[:, None] + sizes[None, :] - common)
+
+    def linked_to(front: np.ndarray) -> np.ndarray:
+        """Sets alike to any of ``front``, found for a few of these at a time."""
+        found = np.zeros(len(sets), dtype=bool)
+        for start in range(0, len(front), 256):
+            part = front[start : start + 256]
+            found |= (100.0 * common[part] >= per_cent * (sizes[part, None] + sizes - common[part])).any(axis=0)
+        return found
+
     links, seen = [], np.zeros(len(sets), dtype=bool)
     for first in range(len(sets)):
         if seen[first]:
@@ -76,7 +84,7 @@ def spanning_links(sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int
         seen[first] = True
         front = np.array([first])
         while len(front):
-            front = np.flatnonzero(alike[front].any(axis=0) & ~seen)
+            front = np.flatnonzero(linked_to(front) & ~seen)
             seen[front] = True
             links += [(first, i) for i in front.tolist()]
     return links
