@@ -236,6 +236,7 @@ def encode_documents(docs: DataFrame, model_path: str, digests: bool = False) ->
                 out["decoded"] = pa.array([text[a:b].tobytes().decode() for a, b in
                                            zip(text_at[:-1].tolist(), text_at[1:].tolist(), strict=True)], pa.string())
             yield pa.RecordBatch.from_pydict(out)
+        model.words.clear()
 
     columns = "ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>, decoded string"
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_tokens long, {columns}")

@@ -20,9 +20,10 @@ class WordCodes:
 
     def __init__(self, encode: Callable, most: int = 1_500_000, longest: int = 64):
         self.encode, self.most, self.longest = encode, most, longest
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words, so that their memory is free for other tasks."""
         self.keys = np.zeros(0, dtype=np.uint64)
         self.rows = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint16)
@@ -35,7 +36,7 @@ class WordCodes:
         prints = Fingerprints(BYTE_VALUES[data]).of(starts, ends)
         distinct, first, back = np.unique(prints, return_index=True, return_inverse=True)
         if len(self.keys) > self.most:
-            self._clear()
+            self.clear()
         at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
         known = self.keys[at] == distinct if len(self.keys) else np.zeros(len(distinct), dtype=bool)
         row = np.where(known, self.rows[at] if len(self.rows) else 0, -1)
