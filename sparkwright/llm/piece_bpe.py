@@ -66,7 +66,7 @@ class PieceModel:
                  if p.type == 1 else b"" for p in model.pieces]
         self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
         self.byte_offsets = np.cumsum([0, *map(len, texts)])
-        self.words = WordCodes(self.merge)
+        self.words = WordCodes(self.merge, most=300_000)
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Row of each pair in the pair table; the last row stands for pairs that don't merge."""
@@ -220,7 +220,7 @@ def encode_documents(docs: DataFrame, model_path: str, digests: bool = False) ->
         digits = _decimal_table(model.n_pieces) if digests else None
         plain = (pa.RecordBatch.from_arrays(
             [b.column("doc_id"), pc.replace_substring(b.column("text"), SPACE, " ")], ["doc_id", "text"]) for b in batches)
-        for rows, data, starts in text_chunks(plain, most=2 << 20):
+        for rows, data, starts in text_chunks(plain):
             ids, at = model.encode(data, starts)
             text, text_at = model.decode(ids, at)
             out = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array(np.diff(at), pa.int64())}
