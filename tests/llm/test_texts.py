@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -289,3 +290,14 @@ def test_chat_round_trip(spark):
     got = rows(chat.conversation_digests(chat.format_conversations(spark.createDataFrame(turns, schema))), 5)
     assert got == [(1, 3, sha("user\n<|im_end|>\nassistant\nb\nassistant\nc\n"), 2, sha("bc")), (2, 1, sha("\n\n"), 0, sha(""))]
     assert chat.format_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_comparing_sets_holds_little_beside_their_counts():
+    own = np.random.default_rng(1).integers(0, 2**62, 400)
+    sets = [np.append(own[i % 40 :], i) for i in range(1500)]
+    tracemalloc.start()
+    links = near_duplicates.spanning_links(sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 1499
+    assert peak < 4 * 1500**2 + 40_000_000
