@@ -24,7 +24,7 @@ from sparkwright.sources.documents import (
     typed_documents,
     write_document_arrays,
 )
-from sparkwright.sources.tables import Warehouse, read_table
+from sparkwright.sources.tables import Warehouse, read_files
 
 UPLOAD_PREFIX = "uploads/tables/"
 
@@ -34,7 +34,7 @@ def _store(spark: SparkSession) -> Warehouse:
 
 
 def uploads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    files = read_table(spark, root, "collection_files").select("path", "body")
+    files = read_files(spark, root, "collection_files")
     return parse_document_files(files, collection_of(F.col("path"), UPLOAD_PREFIX))
 
 

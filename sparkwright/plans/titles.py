@@ -46,7 +46,7 @@ from sparkwright.session import fresh_path, work_path
 from sparkwright.sources.csv import read_csv_lossless, read_csv_named, write_csv_lossless
 from sparkwright.sources.keyed_json import parse_keyed_json, read_keyed_json, write_keyed_json
 from sparkwright.sources.shards import read_whole_files
-from sparkwright.sources.tables import Warehouse, read_table
+from sparkwright.sources.tables import Warehouse, read_files, read_table
 
 POS = "src_pos"
 #: Columns that say where a row came from; they pass through cleaning beside the title cells.
@@ -223,7 +223,7 @@ def keyed_title_json_write(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_title_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Records of valid keyed JSON files; invalid files go to a quarantine table."""
-    files = read_table(spark, root, "title_json_files").select("path", "body")
+    files = read_files(spark, root, "title_json_files")
     records, quarantine = parse_keyed_json(files, TITLE_COLUMNS)
     _store(spark).replace(quarantine, "title_json_quarantine")
     return records
@@ -323,7 +323,7 @@ def title_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def title_json_etl(spark: SparkSession, root: str) -> DataFrame:
     """Load the keyed JSON exports (``title_json_files``) into the typed title table."""
-    files = read_table(spark, root, "title_json_files").select("path", "body")
+    files = read_files(spark, root, "title_json_files")
     records, quarantine = parse_keyed_json(files, TITLE_COLUMNS)
     _store(spark).replace(quarantine, "title_json_quarantine")
     complete = complete_rows(empty_cells_to_null(records.select(*TITLE_COLUMNS), TITLE_COLUMNS),

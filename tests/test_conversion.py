@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.plans import conversion as C
-from sparkwright.sources.tables import read_table
+from sparkwright.sources.tables import read_files, read_table
 from tests.conftest import rows_of
 
 
@@ -70,3 +70,10 @@ def test_every_source_converts_to_every_format_without_loss(spark, data_dir, scr
                 want = want.drop(*unwritten, order)
             assert back.columns == want.columns, (source, target)
             assert rows_of(back.collect()) == rows_of(C.as_text(want).collect()), (source, target)
+
+
+def test_files_of_a_table_are_dealt_out_to_all_tasks(spark, scratch):
+    spark.range(64).selectExpr("concat('f', id) AS path", "'{}' AS body").coalesce(1).write.parquet(f"{scratch}/uploads.parquet")
+    files = read_files(spark, scratch, "uploads")
+    assert files.count() == 64
+    assert files.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
