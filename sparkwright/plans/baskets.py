@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import hot_pair_keys, salted_join
+from sparkwright.operators.joins import hot_by_work, salted_join, spread
 from sparkwright.sources.tables import read_table
 
 
@@ -73,20 +73,24 @@ def pairs_in_orders(lines: DataFrame, **salt) -> DataFrame:
     an order of very many products is split over several tasks. ``salt`` are options of
     :func:`sparkwright.operators.joins.salted_join`.
     """
-    held = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    per_task = {k: v for k, v in salt.items() if k == "rows_per_task"}
+    named = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id")
+    held = spread(named, named.count(), "order_id", "product_id", **per_task).distinct()
+    n = F.col("products").cast("double")
+    orders = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("products")).withColumn("work", n * n)
+    total, work = orders.agg(F.count(F.lit(1)).cast("double"), F.coalesce(F.sum("work"), F.lit(0.0))).first()
     one = held.select("order_id", F.col("product_id").alias("product_a"))
     other = held.select(F.col("order_id").alias("same_order"), F.col("product_id").alias("product_b"))
-    hot = hot_pair_keys(one, "order_id", other, "same_order", **salt)
-    pairs = (
-        salted_join(one, other, "order_id", "same_order", residual=F.col("product_a") < F.col("product_b"), hot=hot)
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-    )
-    sizes = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("holding"))
-    total = held.agg(F.count_distinct("order_id").cast("double")).scalar()
+    hot = hot_by_work(orders, "order_id", "work", small_rows="products", **salt)
+    joined = salted_join(one, other, "order_id", "same_order", residual=F.col("product_a") < F.col("product_b"), hot=hot, work=work, **per_task)
+    pairs = (spread(joined.select("product_a", "product_b"), work / 2, "product_a", "product_b", **per_task)
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    # Hashing the few sizes spares a sort of all pairs.
+    sizes = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("holding")).hint("shuffle_hash")
     return (
         pairs.join(sizes.toDF("product_a", "with_a"), "product_a").join(sizes.toDF("product_b", "with_b"), "product_b")
         .select("product_a", "product_b", "orders",
-                (F.col("orders") * total / (F.col("with_a") * F.col("with_b"))).alias("lift"))
+                (F.col("orders") * F.lit(total) / (F.col("with_a") * F.col("with_b"))).alias("lift"))
     )
 
 

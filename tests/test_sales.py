@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.operators.joins import spread
 from sparkwright.plans import baskets, sales, titles
 from sparkwright.plans.warehouse import FACT_NAMES, FACT_SALES_LINE_GRAIN_SQL
 from sparkwright.sources.tables import Warehouse
@@ -64,3 +65,10 @@ def test_a_replaced_table_takes_added_removed_and_retyped_columns(spark, scratch
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         store.replace(spark.sql("SELECT 1 / id AS a FROM range(1)"), "t")
     assert store.table("t").collect() == [("other",)]
+
+
+def test_many_pairs_are_split_over_more_tasks(spark):
+    lines = spark.range(600).selectExpr("id % 30 AS order_id", "id % 100 AS product_id")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(lines, 10 * usual, "order_id", rows_per_task=10).rdd.getNumPartitions() == lines.rdd.getNumPartitions()
+    assert spread(lines, 10 * usual + 1, "order_id", rows_per_task=10).rdd.getNumPartitions() == usual + 1
