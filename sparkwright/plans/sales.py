@@ -7,8 +7,7 @@ a plain decimal number (see :func:`sparkwright.functions.numbers.plain_amount`).
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,27 +85,33 @@ def segments(lines: DataFrame) -> DataFrame:
     return customers
 
 
+def _number(columns: list[str], seed: int) -> Column:
+    """A number made from the values of ``columns``, null being a value of its own."""
+    return F.xxhash64(F.lit(seed), *[c for name in columns for c in (F.col(name).isNull(), F.col(name))])
+
+
 def write_star_schema(lines: DataFrame, tables: TableSet) -> DataFrame:
     """Replace the star schema's tables all at once and return the fact joined to its dimensions.
 
     A dimension holds every distinct combination of its columns once, null being equal
-    to null, under a number given when it is written. The fact keeps one row per line:
-    the three numbers and its measures.
+    to null, under a number of its own. The fact keeps one row per line: the three numbers
+    and its measures. Numbers are made from a row's values, so the fact gets them without a join;
+    if two rows of a dimension ever get the same one, it is numbered anew in another way.
     """
     change = tables.change()
-    fact = lines
+    numbers = {}
     for name, columns in STAR_DIMENSIONS.items():
-        number = f"{name}_sk"
-        rows = lines.select(*columns).distinct().select(F.monotonically_increasing_id().alias(number), *columns)
-        # The numbers are fixed once written; the fact takes them from the stored table.
-        known = change.replace(f"star_{name}s", rows).select(number, *[F.col(c).alias(f"_{c}") for c in columns])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
-        fact = fact.join(known, same).drop(*known.columns[1:], *columns)
-    numbers = [f"{name}_sk" for name in STAR_DIMENSIONS]
-    change.replace("star_sales", fact.select(*numbers, *MEASURES))
+        rows = lines.select(*columns).distinct()
+        for seed in count():
+            number = _number(columns, seed).alias(f"{name}_sk")
+            written = change.replace(f"star_{name}s", rows.select(number, *columns))
+            if written.groupBy(f"{name}_sk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+                break
+        numbers[f"{name}_sk"] = number
+    change.replace("star_sales", lines.select(*numbers.values(), *MEASURES))
     change.commit()
     out = tables.table("star_sales")
-    for name in STAR_DIMENSIONS:
+    for name in ("order", "product", "customer"):  # the widest last, so that its texts aren't moved again
         out = out.join(tables.table(f"star_{name}s"), f"{name}_sk")
     return out.select(*numbers, *[c for columns in STAR_DIMENSIONS.values() for c in columns], *MEASURES)
 

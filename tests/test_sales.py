@@ -67,6 +67,14 @@ def test_a_replaced_table_takes_added_removed_and_retyped_columns(spark, scratch
     assert store.table("t").collect() == [("other",)]
 
 
+def test_star_schema_numbers_anew_if_two_rows_share_a_number(spark, data_dir, monkeypatch):
+    made = sales._number
+    monkeypatch.setattr(sales, "_number", lambda columns, seed: made(columns, seed) if seed else F.pmod(made(columns, 0), F.lit(2)))
+    out = sales.sales_star_schema(spark, os.path.join(data_dir, "sf0.001"))
+    customers = out.select("customer_sk", *sales.STAR_DIMENSIONS["customer"]).distinct()
+    assert customers.count() == customers.select("customer_sk").distinct().count() > 2
+
+
 def test_many_pairs_are_split_over_more_tasks(spark):
     lines = spark.range(600).selectExpr("id % 30 AS order_id", "id % 100 AS product_id")
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
