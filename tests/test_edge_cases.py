@@ -284,6 +284,19 @@ def test_fact_with_a_hot_order_equals_plain_joins(spark):
     assert rows_of(salted.collect()) == rows_of(plain.collect())
 
 
+def test_a_large_fact_is_joined_by_more_tasks(spark):
+    pairs = [(f"O{i // 3}", f"P{i % 50}") for i in range(300)] + [(None, "P1"), ("O1", None), (None, "P-alone")]
+    st = _staging(spark, pairs)
+    c, o, p = W.dim_customers_of(st), W.dim_orders_of(st), W.dim_products_of(st)
+    split = W.fact_inner_of(c, o, p, sorted_rows=50)
+    tasks = split.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(split.collect()) == rows_of(W.fact_inner_of(c, o, p).collect())
+    co = c.join(o, c["orderID"] == o["orderKey"])
+    plain = W._fact_select(co.join(p, co["productID"] == p["productKey"], "right"))
+    assert rows_of(W.fact_right_outer_of(c, o, p, sorted_rows=50).collect()) == rows_of(plain.collect())
+
+
 def test_no_key_above_the_limit_stays_whole_when_both_sides_are_large(spark):
     # 40 keys of 50 x 50 pairs: each holds a small part of all pairs but more than a task should
     big = spark.range(2000).select((F.col("id") % 40).alias("bk"), F.col("id").alias("v"))
