@@ -13,11 +13,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkwright.llm import (
     boilerplate, chat, contamination, licenses, near_duplicates, piece_bpe, quality, repeated_bytes, repeated_words, token_files,
 )
+from sparkwright.llm.symbols import text_chunks
 from sparkwright.llm.wavelet import WaveletMatrix
 from sparkwright.session import fresh_path
 
@@ -301,3 +303,15 @@ def test_comparing_sets_holds_little_beside_their_counts():
     tracemalloc.stop()
     assert len(links) == 1499
     assert peak < 4 * 1500**2 + 40_000_000
+
+
+def test_pieces_of_a_batch_are_copied_one_at_a_time():
+    given = ["ä" * 500, None, "", "plain text " * 90] * 2000 + ["long" * 200_000, None]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array([None, *given])}).slice(1)
+    before, most, found = pa.total_allocated_bytes(), 0, []
+    for rows, data, starts in text_chunks([batch]):
+        most = max(most, pa.total_allocated_bytes() - before)
+        assert rows.num_rows == len(starts) - 1 and (rows.num_rows == 1 or len(data) <= 1 << 18)
+        found += [data[a:b].tobytes().decode() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    assert found == [text or "" for text in given]
+    assert most < 2_000_000  # the batch holds 4.8 MB
