Compare few pairs of a product directly (product_reports)

Symptom: Saving the ten reports shuffled over ten times the size of the tables they read, nearly all of it for the stock shortfalls.
Evidence: The range join copied every order line count and stock move up to 32 times, once per bit of its quantity, and shuffled all copies twice, although most products have only a few dozen pairs to compare.
Fix: The join now compares the rows of a key directly and makes copies only for keys with more than a million pairs. Of these copies it leaves out those that can't match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 656 s, shuffle 6.39 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 938 -> 336 MB; at 6 GB of input CPU 7190 -> 2565 s, shuffle 35.24 -> 11.00 GB, spill 5.95 -> 0.00 GB, read 10.26 -> 10.23 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 1242 -> 554 MB; with hot keys, at 1 GB of input CPU 1713 -> 620 s, shuffle 5.83 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.62 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 938 -> 302 MB.

@@ -130,8 +130,8 @@ def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame)
     """Every (product, order line, stock move) of one product where moved < ordered.
 
     Equal quantities of a product give equal rows, so lines and moves are counted per quantity
-    first. The counts are joined by :func:`~sparkwright.operators.joins.join_below`, which forms
-    only pairs that are in the result, and each pair is then repeated as often as it occurs.
+    first. The counts are joined by :func:`~sparkwright.operators.joins.join_below`, which doesn't
+    compare all pairs of a product with many, and each pair is then repeated as often as it occurs.
     """
     ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
     count = F.count(F.lit(1))

@@ -307,7 +307,7 @@ def test_no_key_above_the_limit_stays_whole_when_both_sides_are_large(spark):
     assert rows_of(salted.collect()) == rows_of(big.join(small, big["bk"] == small["sk"]).collect())
 
 
-@pytest.mark.parametrize("rows_per_task", [20, 1_000_000])
+@pytest.mark.parametrize("rows_per_task", [20, 2000, 1_000_000])
 def test_join_below_equals_plain_join(spark, rows_per_task):
     draw = random.Random(4)
     ends = [None, -(2**31), -1, 0, 1, 2**31 - 1]
@@ -322,6 +322,13 @@ def test_join_below_equals_plain_join(spark, rows_per_task):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_join_below_multiplies_only_rows_of_keys_with_many_pairs(spark):
+    left = spark.range(400).selectExpr("id % 4 as a", "cast(id as int) as x")
+    right = spark.range(400).selectExpr("id % 4 as b", "cast(id as int) as y")
+    plan = lambda limit: join_below(left, right, "a", "b", "x", "y", rows_per_task=limit)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" in plan(5_000) and "explode" not in plan(10_000)  # a key has 100 x 100 pairs
+
+
 def test_many_lines_and_moves_with_few_shortfalls_form_few_pairs(spark):
     # thousands of lines and moves of one product, made up so that few moves are below a line
     lines = spark.range(10_000).select(F.lit(7).cast("long").alias("product_id"), (F.col("id") % 100 + 1).cast("int").alias("quantity"))
