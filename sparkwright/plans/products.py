Find crowded products without merging order lines first (stock_shortfalls)

Symptom: Stock shortfalls shuffled all order line counts per product and quantity twice, once only to learn whether any product has very many pairs.
Evidence: That first pass took about a third of the job's shuffled data, and found no such product in these tables.
Fix: A product's rows are now counted straight from the lines and moves, as at most the numbers that its range of quantities has. Only one small row per product and task is shuffled for that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 357 s, shuffle 5.95 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 938 -> 336 MB; at 6 GB of input CPU 5798 -> 1230 s, shuffle 31.03 -> 6.78 GB, spill 5.85 -> 0.00 GB, read 2.38 -> 2.35 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 1644 -> 528 MB; with hot keys, at 1 GB of input CPU 1354 -> 338 s, shuffle 5.46 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 938 -> 302 MB.

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import join_below, repeated
+from sparkwright.operators.joins import hot_pair_keys, join_below, repeated
 from sparkwright.operators.ordering import with_row_index
 from sparkwright.operators.relational import count_by, top_k
 from sparkwright.operators.sketches import approx_quantiles, heavy_hitters
@@ -134,11 +134,12 @@ def stock_shortfalls_of(products: DataFrame, lines: DataFrame, moves: DataFrame)
     compare all pairs of a product with many, and each pair is then repeated as often as it occurs.
     """
     ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
-    count = F.count(F.lit(1))
-    d = lines.where(ok).groupBy("product_id", F.col("quantity").alias("order_quantity")).agg(count.alias("lines"))
-    t = moves.where(ok).groupBy(F.col("product_id").alias("t_product_id"), F.col("quantity").alias("stock_quantity")).agg(count.alias("moves"))
+    lines, moves, count = lines.where(ok), moves.where(ok), F.count(F.lit(1))
+    d = lines.groupBy("product_id", F.col("quantity").alias("order_quantity")).agg(count.alias("lines"))
+    t = moves.groupBy(F.col("product_id").alias("t_product_id"), F.col("quantity").alias("stock_quantity")).agg(count.alias("moves"))
     named = t.join(products.select("id", "product_name"), F.col("t_product_id") == F.col("id")).drop("id")
-    pairs = join_below(d, named, "product_id", "t_product_id", "order_quantity", "stock_quantity")
+    hot = hot_pair_keys(lines, "product_id", moves, "product_id", value="quantity")
+    pairs = join_below(d, named, "product_id", "t_product_id", "order_quantity", "stock_quantity", hot=hot)
     rows = pairs.select("product_name", "order_quantity", "stock_quantity", (F.col("lines") * F.col("moves")).alias("pairs"))
     return repeated(rows, "pairs")
 

@@ -322,6 +322,13 @@ def test_join_below_equals_plain_join(spark, rows_per_task):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_equal_rows_that_will_be_merged_dont_make_a_key_hot(spark):
+    # 100 x 100 rows a key, but key 0 has only three different numbers on either side
+    side = spark.range(200).selectExpr("id % 2 as k", "cast(if(id % 2 = 0, id % 3, id) as int) as v")
+    hot = lambda **by: {r["_hot_key"] for r in hot_pair_keys(side, "k", side, "k", rows_per_task=5_000, **by).collect()}
+    assert hot() == {0, 1} and hot(value="v") == {1}
+
+
 def test_join_below_multiplies_only_rows_of_keys_with_many_pairs(spark):
     left = spark.range(400).selectExpr("id % 4 as a", "cast(id as int) as x")
     right = spark.range(400).selectExpr("id % 4 as b", "cast(id as int) as y")
