@@ -56,6 +56,24 @@ def test_large_orders_are_split_without_changing_the_pairs(spark):
     assert plain.count() == 60 * 59 // 2
 
 
+@pytest.mark.parametrize("limit", [3, 50, 1_000_000])
+def test_repeated_and_incomplete_lines_change_no_pairs(spark, limit):
+    orders = {1: {1, 2, 3}, 2: {2, 3}, 3: {3}, 4: {2, 9}}
+    rows = [(o, p) for o, held in orders.items() for p in held]
+    lines = spark.createDataFrame(rows * 2 + [(2, 3)] * 6 + [(1, None), (5, None), (None, 1), (None, 2)], "order_id long, product_id long")
+    holding = lambda *ps: sum(held.issuperset(ps) for held in orders.values())
+    want = [(a, b, n, n * 4 / (holding(a) * holding(b))) for a in range(10) for b in range(a + 1, 10) if (n := holding(a, b))]
+    assert sorted(map(tuple, baskets.pairs_in_orders(lines, rows_per_task=limit).collect())) == want
+    assert baskets.pairs_in_orders(lines.limit(0), rows_per_task=limit).isEmpty()
+
+
+def test_small_orders_are_dealt_to_tasks_as_a_whole(spark):
+    lines = spark.range(600).selectExpr("id % 30 AS order_id", "id % 100 AS product_id")
+    plan = baskets.pairs_in_orders(lines, rows_per_task=1000)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(order_id" in line]
+    assert dealt and all("product_id" not in line and "REPARTITION_BY_NUM" in line for line in dealt)
+
+
 def test_a_replaced_table_takes_added_removed_and_retyped_columns(spark, scratch):
     store = Warehouse(spark, "sw_changed_columns", scratch)
     for columns in ("1 a, 'x' b", "1 a, 'x' b, 2 c", "1 a", "'text' a", "'other' a"):
