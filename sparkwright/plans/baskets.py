Find distinct products before dealing orders to tasks (products_bought_together)

Symptom: Since lines are dealt by order before repeats are removed, a task that pairs products held more data in memory than it did before that change.
Evidence: Over 50,000,000 order lines in local mode, the structures of the largest task took 218 MB, against 168 MB before whole orders were dealt out.
Fix: Repeated lines are removed in a step of their own again, spread by order and product. Both sides of the join still share one shuffle, and large orders are still looked for by counting lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 982 -> 672 s, shuffle 5.78 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 5748 -> 3777 s, shuffle 37.54 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.66 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 604 MB.

@@ -72,9 +72,8 @@ def pairs_in_orders(lines: DataFrame, **salt) -> DataFrame:
 
     ``lift`` is how many times more orders hold both products than if products were
     spread over orders by chance. Orders are reduced to their distinct products first.
-    If no order has very many lines, each is dealt to one task, which finds its products and
-    pairs them; otherwise an order of very many products is split over several tasks.
-    ``salt`` are options of :func:`sparkwright.operators.joins.salted_join`.
+    An order of very many products is split over several tasks. ``salt`` are options of
+    :func:`sparkwright.operators.joins.salted_join`.
     """
     per_task = {k: v for k, v in salt.items() if k == "rows_per_task"}
     named = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id")
@@ -85,17 +84,16 @@ def pairs_in_orders(lines: DataFrame, **salt) -> DataFrame:
         F.count(F.lit(1)).cast("double"), F.sum("products"), F.sum("work"), F.max("work")).na.fill(0).first()
     limit = salt.get("rows_per_task", ROWS_PER_TASK)
     small = most <= limit
-    if small:  # Tasks get half of the usual work, as they remove repeats and sort at the same time.
-        held = named.repartition(max(1, math.ceil(2 * work / limit)), "order_id").distinct()
-    else:
-        held = spread(named, rows, "order_id", "product_id", **per_task).distinct()
+    held = spread(named, rows, "order_id", "product_id", **per_task).distinct()
     orders = sized(held).where(F.lit(not small))
     hot = hot_by_work(orders, "order_id", "work", small_rows="products", **salt)
     if not small:  # One query gives the exact work and the hot orders.
         found = orders.agg(F.sum("work")).join(hot, F.lit(True), "left").collect()
         work, hot = found[0][0], lines.sparkSession.createDataFrame([row[1:] for row in found if row[1] is not None], hot.schema)
-    one = held.select("order_id", F.col("product_id").alias("product_a"))
-    other = held.select(F.col("order_id").alias("same_order"), F.col("product_id").alias("product_b"))
+    # Without hot orders both sides are dealt alike, so one shuffle serves both.
+    dealt = held.repartition(max(1, math.ceil(work / limit)), "order_id") if small else held
+    one = dealt.select("order_id", F.col("product_id").alias("product_a"))
+    other = dealt.select(F.col("order_id").alias("same_order"), F.col("product_id").alias("product_b"))
     joined = salted_join(one, other, "order_id", "same_order", residual=F.col("product_a") < F.col("product_b"), hot=hot,
                          work=0 if small else work, **per_task)
     pairs = (spread(joined.select("product_a", "product_b"), work / 2, "product_a", "product_b", **per_task)

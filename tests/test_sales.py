@@ -67,11 +67,10 @@ def test_repeated_and_incomplete_lines_change_no_pairs(spark, limit):
     assert baskets.pairs_in_orders(lines.limit(0), rows_per_task=limit).isEmpty()
 
 
-def test_small_orders_are_dealt_to_tasks_as_a_whole(spark):
+def test_both_sides_of_small_orders_are_dealt_by_one_shuffle(spark):
     lines = spark.range(600).selectExpr("id % 30 AS order_id", "id % 100 AS product_id")
     plan = baskets.pairs_in_orders(lines, rows_per_task=1000)._jdf.queryExecution().executedPlan().toString()
-    dealt = [line for line in plan.splitlines() if "hashpartitioning(order_id" in line]
-    assert dealt and all("product_id" not in line and "REPARTITION_BY_NUM" in line for line in dealt)
+    assert "hashpartitioning(order_id#" in plan and "hashpartitioning(same_order#" not in plan
 
 
 def test_a_replaced_table_takes_added_removed_and_retyped_columns(spark, scratch):
